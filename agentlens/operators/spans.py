@@ -9,6 +9,7 @@ to columns, and a threat level. The stored table keeps one row per
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,11 +62,12 @@ def _token_count(attrs: Column, key: str) -> Column:
     )
 
 
-def normalize_fields(df: DataFrame, created_at: Column) -> DataFrame:
+def normalize_fields(df: DataFrame, created_at: Column, leading: Sequence[str] = ()) -> DataFrame:
     """Stored span columns from raw span fields (times in epoch seconds).
 
     ``df`` carries the raw span columns; ``created_at`` is the delivery time.
-    Nulls take defaults, other values are kept as given.
+    Nulls take defaults, other values are kept as given. ``leading`` columns
+    are carried first; ``batch_id`` and ``line_no`` are carried last when present.
     """
     attrs = J.parse(F.col("attributes"))
     obj = F.when(J.is_object(F.col("_attrs")), F.col("_attrs"))
@@ -74,6 +76,7 @@ def normalize_fields(df: DataFrame, created_at: Column) -> DataFrame:
     span_id = F.coalesce(F.col("span_id"), F.lit(""))
     end_time = F.when(F.col("end_time").isNotNull() & (F.col("end_time") != 0), epoch_seconds_to_ts(F.col("end_time")))
     return staged.select(
+        *leading,
         F.concat(trace_id, F.lit("_"), span_id).alias("sort_key"),
         trace_id.alias("trace_id"),
         span_id.alias("span_id"),
