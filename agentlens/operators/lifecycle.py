@@ -39,7 +39,11 @@ def first_ends(records: DataFrame) -> DataFrame:
 
 def assemble(starts: DataFrame, ends: DataFrame) -> DataFrame:
     """Pair starts (``s``) with ends (``e``, NULL when open) into spans."""
-    joined = starts.join(ends, "span_id", "left")
+    return assemble_joined(starts.join(ends, "span_id", "left"))
+
+
+def assemble_joined(joined: DataFrame) -> DataFrame:
+    """Spans from rows of (span_id, start struct ``s``, end struct ``e`` or NULL)."""
     merged = J.merge_objects(J.object_or_empty(F.col("s.attributes")), J.object_or_empty(F.col("e.attributes")))
     return joined.select(
         "span_id",

@@ -180,12 +180,16 @@ def _number_text(value: float) -> str:
 
 
 def watchdog_duration(log: DataFrame, max_duration_sec: float = R.MAX_DURATION_SEC,
-                      as_of: dt.datetime | str = DEFAULT_AS_OF, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                      as_of: dt.datetime | str | Column = DEFAULT_AS_OF, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                       periods: DataFrame | None = None) -> DataFrame:
-    """Once per period longer than the limit, stamped at start + limit; open periods end at ``as_of``."""
+    """Once per period longer than the limit, stamped at start + limit; open periods end at ``as_of``.
+
+    ``as_of`` may be a timestamp column (for instance a stream's clock joined in).
+    """
     periods = tracking_periods(log, bucket_seconds) if periods is None else periods
     limit_us = int(round(max_duration_sec * 1_000_000))
-    end_us = F.coalesce(F.unix_micros(F.col("end_time")), F.lit(epoch_micros(as_of)))
+    now_us = F.unix_micros(as_of) if isinstance(as_of, Column) else F.lit(epoch_micros(as_of))
+    end_us = F.coalesce(F.unix_micros(F.col("end_time")), now_us)
     return periods.filter(end_us - F.unix_micros(F.col("start_time")) > limit_us).select(
         F.col("track_seq").alias("seq"), "agent_id",
         F.timestamp_micros(F.unix_micros(F.col("start_time")) + F.lit(limit_us)).alias("ts"),
