@@ -85,3 +85,14 @@ def assert_same(df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     expected.sort(key=_sort_key)
     for a, e in zip(actual, expected):
         assert _close(a, e), f"rows differ:\n spark  {a}\n duckdb {e}"
+
+
+def assert_same_frames(actual_df, expected_df) -> None:
+    """Two Spark results with the same columns and the same multiset of rows."""
+    assert list(actual_df.columns) == list(expected_df.columns), f"{actual_df.columns} vs {expected_df.columns}"
+    actual, expected = spark_rows(actual_df), spark_rows(expected_df)
+    assert len(actual) == len(expected), f"row counts differ: {len(actual)} vs {len(expected)}"
+    actual.sort(key=_sort_key)
+    expected.sort(key=_sort_key)
+    for a, e in zip(actual, expected):
+        assert _close(a, e), f"rows differ:\n actual   {a}\n expected {e}"
