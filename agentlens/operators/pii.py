@@ -43,8 +43,13 @@ def pii_findings(texts: DataFrame, patterns: Sequence[tuple[str, str, str]] = tu
     def tag(pii_type: str, severity: str):
         return lambda m: F.struct(F.lit(pii_type).alias("pii_type"), m.alias("value"), F.lit(severity).alias("severity"))
 
+    none = F.array().cast("array<string>")
     per_pattern = [
-        F.transform(F.regexp_extract_all(F.col("text"), F.lit(pattern), 0), tag(pii_type, severity))
+        F.transform(
+            F.when(_may_match(F.col("text"), pii_type), F.regexp_extract_all(F.col("text"), F.lit(pattern), 0))
+            .otherwise(none),
+            tag(pii_type, severity),
+        )
         for pii_type, pattern, severity in patterns
     ]
     return texts.select("seq", "field", F.posexplode(F.concat(*per_pattern)).alias("pos", "f")).select(
@@ -53,12 +58,20 @@ def pii_findings(texts: DataFrame, patterns: Sequence[tuple[str, str, str]] = tu
     )
 
 
+def _may_match(text: Column, pii_type: str) -> Column:
+    """A cheap necessary condition, so the regular expression runs only where it can match."""
+    if pii_type == "email":
+        return text.contains("@")
+    return F.lit(True)
+
+
 def pattern_summary(text: Column, patterns: Sequence[tuple[str, str, str]] = tuple(R.PII_PATTERNS)) -> Column:
     """Struct of the distinct types found (pattern order) and the highest severity rank.
 
     Each pattern is tested once; the rank is looked up from the types found.
     """
-    found = F.filter(F.array(*[F.when(text.rlike(p), F.lit(t)) for t, p, _ in patterns]), lambda x: x.isNotNull())
+    found = F.filter(F.array(*[F.when(_may_match(text, t) & text.rlike(p), F.lit(t)) for t, p, _ in patterns]),
+                     lambda x: x.isNotNull())
     rank_of = F.create_map(*[x for t, _, s in patterns for x in (F.lit(t), F.lit(R.SEVERITY_RANK[s]))])
     rank = F.aggregate(found, F.lit(-1), lambda acc, t: F.greatest(acc, F.try_element_at(rank_of, t)))
     return F.struct(found.alias("types"), rank.alias("rank"))

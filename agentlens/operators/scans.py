@@ -54,11 +54,16 @@ def scan_requests_verdicts(
     custom_checks: Sequence[CustomCheck] = (),
     state: ScanState | None = None,
     extra_injection_rules: Sequence[str] = (),
+    leaks: DataFrame | None = None,
 ) -> DataFrame:
-    """Requests with ``input_verdict``, ``output_verdict`` (+ ``drift_score``) and ``tool_verdict``."""
+    """Requests with ``input_verdict``, ``output_verdict`` (+ ``drift_score``) and ``tool_verdict``.
+
+    ``leaks`` may pass in canary firings already computed for these requests
+    (``pii.canary_leaks`` over their scanned texts with the same state).
+    """
     state = state or ScanState()
-    texts = P.scanned_texts(requests)
-    leaks = P.canary_leaks(texts, canaries, state.spent)
+    if leaks is None:
+        leaks = P.canary_leaks(P.scanned_texts(requests), canaries, state.spent)
     lists = P.leak_lists(leaks)
     per_seq = lists.groupBy("seq").agg(
         F.max(F.when(F.col("field") == "input", F.col("leaks"))).alias("_leaks_in"),

@@ -133,17 +133,20 @@ def guardrail_scan(spark: SparkSession, data_dir: str, custom: Sequence[S.Custom
     )
     requests = _requests(spark, data_dir)
     canaries = load(spark, data_dir, "canaries")
-    verdicts = S.scan_requests_verdicts(requests, canaries, load(spark, data_dir, "tool_schemas"), custom, state)
+    leaks = P.canary_leaks(P.scanned_texts(requests), canaries, state.spent).persist()
+    verdicts = S.scan_requests_verdicts(requests, canaries, load(spark, data_dir, "tool_schemas"), custom, state,
+                                        leaks=leaks).persist()
     write_table(S.guardrail_results(verdicts), results_path, sort_by=["seq", "check_no"])
 
-    texts = P.scanned_texts(requests)
-    new_spent = P.canary_leaks(texts, canaries, state.spent).select("token", "ts", "seq", "field_order")
-    clean = S.scan_output(verdicts).filter(F.col("passed") & F.col("drift_score").isNull())
-    new_base = clean.join(requests.select("seq", "ts", "agent_id", "output_text"), "seq").filter(
-        F.col("agent_id").isNotNull() & (F.col("agent_id") != "")
-    ).select("agent_id", "ts", "seq", F.length(F.coalesce(F.col("output_text"), F.lit(""))).alias("length"))
+    new_spent = leaks.select("token", "ts", "seq", "field_order")
+    clean = verdicts.filter(F.col("output_verdict.passed") & F.col("drift_score").isNull()
+                            & F.col("agent_id").isNotNull() & (F.col("agent_id") != ""))
+    new_base = clean.join(requests.select("seq", "output_text"), "seq").select(
+        "agent_id", "ts", "seq", F.length(F.coalesce(F.col("output_text"), F.lit(""))).alias("length"))
     _merge_state(spark, spent_path, new_spent, state.spent, ["token"])
     _merge_state(spark, base_path, new_base, state.baselines, ["agent_id"])
+    verdicts.unpersist()
+    leaks.unpersist()
     return read_back(spark, results_path, S.RESULT_COLUMNS)
 
 

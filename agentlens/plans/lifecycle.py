@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def span_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The posts of one input form one batch of the table; a rerun replaces
     that batch instead of appending its spans twice.
     """
-    validated = L.validate_posts(load(spark, data_dir, "span_posts"))
+    # Rejects, spans and counts all read the parsed posts; parse them once.
+    validated = L.validate_posts(load(spark, data_dir, "span_posts")).persist(StorageLevel.MEMORY_AND_DISK)
     rejects_path = table_location(spark, data_dir, "span_post_rejects")
     write_table(validated.filter(F.col("reject_reason").isNotNull())
                 .select("post_id", "received_at", F.col("reject_reason").alias("reason")), rejects_path)
@@ -52,6 +54,7 @@ def span_post_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = validated.filter(F.col("reject_reason").isNull()).select("post_id")
     counts = accepted.join(stored.groupBy("post_id").agg(F.count(F.lit(1)).alias("span_count")), "post_id", "left")
     write_table(counts.select("post_id", F.coalesce(F.col("span_count"), F.lit(0)).alias("span_count")), counts_path)
+    validated.unpersist()
     return read_back(spark, spans_path, POSTED_COLUMNS)
 
 

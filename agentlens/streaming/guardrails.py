@@ -10,6 +10,7 @@ overwrites its own outputs, so each verdict is written once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,18 +45,22 @@ def stream_guardrails(spark: SparkSession, data_dir: str, available_now: bool =
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         state = S.ScanState(spent=_version(spark, spent_path, batch_id), baselines=_version(spark, base_path, batch_id))
-        verdicts = S.scan_requests_verdicts(batch, canaries, schemas, (), state).persist()
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        leaks = P.canary_leaks(P.scanned_texts(batch), canaries, state.spent).persist()
+        verdicts = S.scan_requests_verdicts(batch, canaries, schemas, (), state, leaks=leaks).persist()
         overwrite_partitions(S.guardrail_results(verdicts).withColumn("_batch", F.lit(batch_id)), out_path, ["_batch"])
-        spent = P.canary_leaks(P.scanned_texts(batch), canaries, state.spent).select("token", "ts", "seq", "field_order")
-        clean = S.scan_output(verdicts).filter(F.col("passed") & F.col("drift_score").isNull())
-        bases = clean.join(batch.select("seq", "ts", "agent_id", "output_text"), "seq").filter(
-            F.col("agent_id").isNotNull() & (F.col("agent_id") != "")
-        ).select("agent_id", "ts", "seq", F.length(F.coalesce(F.col("output_text"), F.lit(""))).alias("length"))
+        spent = leaks.select("token", "ts", "seq", "field_order")
+        clean = verdicts.filter(F.col("output_verdict.passed") & F.col("drift_score").isNull()
+                                & F.col("agent_id").isNotNull() & (F.col("agent_id") != ""))
+        bases = clean.join(batch.select("seq", "output_text"), "seq").select(
+            "agent_id", "ts", "seq", F.length(F.coalesce(F.col("output_text"), F.lit(""))).alias("length"))
         overwrite_partitions(_merge(spent, state.spent, "token").withColumn("_batch", F.lit(batch_id)), spent_path,
                              ["_batch"])
         overwrite_partitions(_merge(bases, state.baselines, "agent_id").withColumn("_batch", F.lit(batch_id)),
                              base_path, ["_batch"])
         verdicts.unpersist()
+        leaks.unpersist()
+        batch.unpersist()
 
     run_foreach_batch(source_stream(spark, data_dir, "scan_requests", files_per_trigger), on_batch,
                       paths["checkpoint"], available_now)
