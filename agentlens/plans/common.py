@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from agentlens.functions.time import epoch_micros
 from agentlens.operators.spans import dedup_latest, span_normalize
 from agentlens.sources.tables import output_path, read_table
 
@@ -14,9 +18,29 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def load_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored spans (latest delivery per key) computed from the delivered records."""
-    return dedup_latest(span_normalize(load(spark, data_dir, "raw_spans")))
+def load_spans(spark: SparkSession, data_dir: str, start_from: dt.datetime | str | None = None,
+               start_to: dt.datetime | str | None = None) -> DataFrame:
+    """Stored spans (latest delivery per key) computed from the delivered records.
+
+    ``start_from`` / ``start_to`` narrow the raw records by their epoch
+    ``start_time`` (with a one-second margin) before replace-by-latest. The
+    start time is part of the span key, so this never changes which delivery
+    of a kept span wins, and the predicate reaches the Parquet scan. Callers
+    still apply their exact bounds afterwards.
+    """
+    raw = load(spark, data_dir, "raw_spans")
+    if start_from is not None or start_to is not None:
+        lo = epoch_micros(start_from) / 1e6 - 1.0 if start_from is not None else None
+        hi = epoch_micros(start_to) / 1e6 + 1.0 if start_to is not None else None
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("start_time") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("start_time") <= hi)
+        if (lo is None or lo <= 0) and (hi is None or hi >= 0):
+            cond = cond | F.col("start_time").isNull()
+        raw = raw.filter(cond)
+    return dedup_latest(span_normalize(raw))
 
 
 def write_table(

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.functions.time import DEFAULT_AS_OF, epoch_micros, month_of
+from agentlens.functions.time import DEFAULT_AS_OF, epoch_micros, month_of, to_datetime
 from agentlens.operators import rollups, spans as span_ops, traces
 from agentlens.plans.common import load, load_spans, read_back, table_location, write_table
 
@@ -133,7 +133,8 @@ def threat_search(
     spark: SparkSession, data_dir: str, start: dt.datetime | str = "1970-01-01 00:00:00",
     end: dt.datetime | str = "2100-01-01 00:00:00", min_threat_level: int = 3,
 ) -> DataFrame:
-    return traces.threat_search(load_spans(spark, data_dir), start, end, min_threat_level)
+    spans = load_spans(spark, data_dir, start_from=start, start_to=end)
+    return traces.threat_search(spans, start, end, min_threat_level)
 
 
 def cost_analysis(spark: SparkSession, data_dir: str, session_id: str | None = None) -> DataFrame:
@@ -143,7 +144,8 @@ def cost_analysis(spark: SparkSession, data_dir: str, session_id: str | None = N
 def top_agents(
     spark: SparkSession, data_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF, limit: int = 10
 ) -> DataFrame:
-    return traces.top_agents(load_spans(spark, data_dir), as_of, limit)
+    recent = load_spans(spark, data_dir, start_from=to_datetime(as_of) - dt.timedelta(days=1))
+    return traces.top_agents(recent, as_of, limit)
 
 
 def security_events(spark: SparkSession, data_dir: str) -> DataFrame:
