@@ -105,3 +105,17 @@ def containment_metrics(spark: SparkSession, data_dir: str, budget_ms: float = R
 
 def containment_daily_metrics(spark: SparkSession, data_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     return K.containment_daily_metrics(kill_switch_events(spark, data_dir), as_of)
+
+
+def agent_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-agent triage view: span volume and threats, guardrail failures and
+    blocks, watchdog and manual triggers, and whether the agent is contained now."""
+    from agentlens.operators import scans as S
+    from agentlens.operators.risk import agent_risk_profile as profile
+    from agentlens.plans.common import load_spans
+
+    verdicts = S.scan_requests_verdicts(load(spark, data_dir, "scan_requests"), load(spark, data_dir, "canaries"),
+                                        load(spark, data_dir, "tool_schemas"))
+    log = _containment_log(spark, data_dir)
+    return profile(load_spans(spark, data_dir), S.guardrail_results(verdicts), watchdog_decisions(spark, data_dir),
+                   log, K.contained_agents(log))

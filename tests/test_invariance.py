@@ -50,3 +50,18 @@ def test_a_canary_fires_at_most_once(spark, sf01):
 
     leaks = canary_leaks(scanned_texts(load(spark, sf01, "scan_requests")), load(spark, sf01, "canaries"))
     assert leaks.count() == leaks.select("token").distinct().count()
+
+
+def test_risk_profile_totals_match_their_sources(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from agentlens.plans import containment as C
+    from agentlens.plans import guardrails as G
+
+    profile = C.agent_risk_profile(spark, sf01)
+    assert profile.count() == profile.select("agent_id").distinct().count()
+    totals = profile.agg(F.sum("total_spans"), F.sum("guardrail_failures"), F.sum("watchdog_triggers")).collect()[0]
+    assert totals[0] == load_spans(spark, sf01).count()
+    results = G.guardrail_scan(spark, sf01)
+    assert totals[1] == results.filter((F.col("agent_id") != "") & ~F.col("passed")).count()
+    assert totals[2] == C.watchdog_decisions(spark, sf01).count()
