@@ -83,7 +83,10 @@ def framework_daily_approx(spans: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K)
     The sketch aggregate is fixed-size per group, so long histories and busy
     days cost the same memory; sketches of days can be unioned later.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.col("session_id"), lg_config_k))
+    # The sketch ignores empty strings, but '' is a session like any other:
+    # prefix every id so the mapping stays one-to-one and never empty.
+    ids = F.concat(F.lit("s:"), F.col("session_id"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_config_k))
     return _llm_daily(spans, estimate.cast("long"))
 
 

@@ -65,3 +65,22 @@ def test_risk_profile_totals_match_their_sources(spark, sf01):
     results = G.guardrail_scan(spark, sf01)
     assert totals[1] == results.filter((F.col("agent_id") != "") & ~F.col("passed")).count()
     assert totals[2] == C.watchdog_decisions(spark, sf01).count()
+
+
+def test_approximate_distinct_sessions(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from agentlens.operators import rollups as R
+
+    spans = load_spans(spark, sf01)
+    assert_same_frames(R.framework_daily_approx(spans), R.framework_daily(spans))
+    # One day with tens of thousands of distinct sessions: within 5%, whatever the partitioning.
+    wide = spans.select(
+        F.lit("all").alias("framework"), F.timestamp_seconds(F.lit(1798000000)).alias("start_time"), "duration_ms",
+        "gen_ai_usage_input_tokens", "gen_ai_usage_output_tokens", F.lit("llm").alias("kind"),
+        F.concat(F.col("span_id"), F.col("trace_id"), F.col("created_at").cast("string")).alias("session_id"),
+    )
+    exact = R.framework_daily(wide).collect()[0].unique_sessions
+    estimates = {R.framework_daily_approx(wide.repartition(n)).collect()[0].unique_sessions for n in (1, 5)}
+    assert len(estimates) == 1
+    assert abs(estimates.pop() - exact) <= 0.05 * exact
