@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from agentlens.functions.time import DEFAULT_AS_OF, floor_to, shifted
 from agentlens.operators.ordered import running_count
+from agentlens.operators.sketches import DEFAULT_K, approx_distinct
 
 
 def _is_error():
@@ -72,22 +73,26 @@ def framework_daily(spans: DataFrame) -> DataFrame:
     return _llm_daily(spans, F.count_distinct(F.col("session_id")))
 
 
-# Sketch size of the approximate distinct count: 2^14 registers keep the
-# relative standard error near 0.8%, and small sets are counted exactly.
-HLL_LG_CONFIG_K = 14
+def framework_daily_approx(spans: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """As ``framework_daily`` with distinct sessions from a k-minimum-values sketch.
 
-
-def framework_daily_approx(spans: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
-    """As ``framework_daily`` with distinct sessions from a mergeable HLL sketch.
-
-    The sketch aggregate is fixed-size per group, so long histories and busy
-    days cost the same memory; sketches of days can be unioned later.
+    The sketch keeps at most ``k`` hashes per (framework, day), so long
+    histories and busy days cost bounded memory; counts up to ``k`` are exact
+    and the estimate does not depend on row order or partitioning.
     """
-    # The sketch ignores empty strings, but '' is a session like any other:
-    # prefix every id so the mapping stays one-to-one and never empty.
-    ids = F.concat(F.lit("s:"), F.col("session_id"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_config_k))
-    return _llm_daily(spans, estimate.cast("long"))
+    llm = spans.filter(F.col("kind") == "llm").withColumn("day", floor_to(F.col("start_time"), "day"))
+    sessions = approx_distinct(llm, ["framework", "day"], F.col("session_id"), k, "unique_sessions")
+    totals = llm.groupBy("framework", "day").agg(
+        F.count(F.lit(1)).alias("total_calls"),
+        F.avg("duration_ms").alias("avg_latency_ms"),
+        F.sum("duration_ms").alias("total_duration_ms"),
+        F.sum("gen_ai_usage_input_tokens").alias("total_input_tokens"),
+        F.sum("gen_ai_usage_output_tokens").alias("total_output_tokens"),
+    )
+    return totals.join(sessions, ["framework", "day"]).select(
+        "framework", "day", "total_calls", "avg_latency_ms", "total_duration_ms", "unique_sessions",
+        "total_input_tokens", "total_output_tokens",
+    )
 
 
 def threat_hourly(spans: DataFrame) -> DataFrame:

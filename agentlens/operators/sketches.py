@@ -1,0 +1,48 @@
+"""Distinct counts from a k-minimum-values sketch, in plain Spark operators.
+
+Each value is hashed to 64 bits; a group's sketch is its ``k`` smallest
+distinct hashes. With fewer than ``k`` distinct hashes the count is exact;
+otherwise it is estimated as (k - 1) / u_k, where u_k is the k-th smallest
+hash mapped to (0, 1]. The relative standard error is about 1/sqrt(k - 2).
+
+The sketch depends only on the set of values, never on row order or
+partitioning, and sketches of groups (e.g. days) merge by taking the ``k``
+smallest hashes of their union. Work is bounded per group: duplicates are
+removed by a partial aggregation and the top-``k`` cut runs partially in
+every task before the shuffle, so no task ever holds more than ``k`` hashes of
+a group per input partition.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# 16384 hashes per group: exact up to 16384 distinct values, about 0.8%
+# relative error beyond.
+DEFAULT_K = 16384
+
+_TWO_64 = float(2**64)
+_TWO_63 = float(2**63)
+
+
+def kmv_sketch(df: DataFrame, groups: Sequence[str], value: Column, k: int = DEFAULT_K) -> DataFrame:
+    """The sketch rows: (groups..., h) for the ``k`` smallest distinct hashes of each group."""
+    hashed = df.select(*groups, F.xxhash64(value).alias("h")).distinct()
+    w = Window.partitionBy(*groups).orderBy(F.col("h"))
+    return hashed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+
+
+def kmv_estimate(sketch: DataFrame, groups: Sequence[str], k: int = DEFAULT_K, out: str = "distinct") -> DataFrame:
+    """Distinct-count estimate per group from its sketch rows."""
+    per_group = sketch.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.max("h").alias("_hk"))
+    u_k = (F.col("_hk").cast("double") + F.lit(_TWO_63) + F.lit(1.0)) / F.lit(_TWO_64)
+    estimate = F.when(F.col("_n") < k, F.col("_n")).otherwise(F.round(F.lit(float(k - 1)) / u_k).cast("long"))
+    return per_group.select(*groups, estimate.cast("long").alias(out))
+
+
+def approx_distinct(df: DataFrame, groups: Sequence[str], value: Column, k: int = DEFAULT_K,
+                    out: str = "distinct") -> DataFrame:
+    return kmv_estimate(kmv_sketch(df, groups, value, k), groups, k, out)

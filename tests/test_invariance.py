@@ -84,3 +84,19 @@ def test_approximate_distinct_sessions(spark, sf01):
     estimates = {R.framework_daily_approx(wide.repartition(n)).collect()[0].unique_sessions for n in (1, 5)}
     assert len(estimates) == 1
     assert abs(estimates.pop() - exact) <= 0.05 * exact
+
+
+def test_sketch_estimates_beyond_k(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from agentlens.operators.sketches import approx_distinct
+
+    spans = load_spans(spark, sf01)
+    values = spans.select(F.lit(1).alias("g"), F.concat("trace_id", "span_id", F.col("created_at").cast("string"))
+                          .alias("v"))
+    exact = values.select("v").distinct().count()
+    for k in (1024, 4096):
+        runs = {approx_distinct(values.repartition(n), ["g"], F.col("v"), k).collect()[0].distinct for n in (1, 6)}
+        assert len(runs) == 1
+        if k == 4096:
+            assert abs(runs.pop() - exact) <= 0.05 * exact
