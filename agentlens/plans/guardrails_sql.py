@@ -155,3 +155,98 @@ SELECT seq, agent_id, drift_score, 'behavioral_drift' AS guardrail_type, (est OR
             ELSE 'Behavioral normal: score ' || CAST(CAST(drift_score AS DECIMAL(20, 4)) AS VARCHAR) END AS description
 FROM final
 """
+
+
+def _exists(pii_type: str, pattern: str) -> str:
+    """Existence test of a pattern; the boundary rule becomes a consumed non-word character or an edge."""
+    if pii_type == "email":
+        return f"regexp_matches(text, '{pattern}')"
+    core = pattern.replace("(?<![A-Za-z0-9_])", "").replace("(?![A-Za-z0-9_])", "")
+    return f"regexp_matches(text, '(^|[^A-Za-z0-9_]){core}([^A-Za-z0-9_]|$)')"
+
+
+_TYPES = " , ".join(f"CASE WHEN {_exists(t, p)} THEN '{t}' END" for t, p, _ in R.PII_PATTERNS)
+_HIGH = " OR ".join(_exists(t, p) for t, p, s in R.PII_PATTERNS if s == "HIGH")
+_ANY = " OR ".join(_exists(t, p) for t, p, _ in R.PII_PATTERNS)
+
+PII_CTE = """
+texts AS (
+  SELECT seq, ts, 'input' AS field, 0 AS field_order, coalesce(input_text, '') AS text, route, agent_id, context
+  FROM scan_requests WHERE route IN ('input', 'exchange')
+  UNION ALL
+  SELECT seq, ts, 'output', 1, coalesce(output_text, ''), route, agent_id, context
+  FROM scan_requests WHERE route IN ('output', 'exchange')),
+hits AS (
+  SELECT c.token, c.data_type, t.seq, t.ts, t.field, t.field_order
+  FROM texts t JOIN canaries c ON contains(t.text, c.token)
+  WHERE c.active AND c.created_at <= t.ts),
+fired AS (
+  SELECT token, any_value(data_type) AS data_type, arg_min(seq, (ts, seq, field_order)) AS seq,
+         arg_min(field, (ts, seq, field_order)) AS field
+  FROM hits GROUP BY token),
+leak_types AS (
+  SELECT f.seq, f.field, f.data_type, min(instr(t.text, f.token)) AS pos
+  FROM fired f JOIN texts t ON t.seq = f.seq AND t.field = f.field GROUP BY ALL),
+leak_text AS (
+  SELECT seq, field, string_agg(data_type, ', ' ORDER BY pos) AS types FROM leak_types GROUP BY seq, field),
+pii AS (
+""" + f"""
+  SELECT t.*, l.types AS canary_types, concat_ws(', ', {_TYPES}) AS pattern_types, ({_HIGH}) AS high, ({_ANY}) AS any_pii
+  FROM texts t LEFT JOIN leak_text l ON l.seq = t.seq AND l.field = t.field),
+pii_v AS (
+  SELECT *, 'pii_detection' AS guardrail_type,
+         (canary_types IS NULL AND NOT any_pii) AS passed,
+         CASE WHEN canary_types IS NOT NULL THEN 'CRITICAL' WHEN any_pii AND high THEN 'HIGH'
+              WHEN any_pii THEN 'MEDIUM' ELSE 'INFO' END AS severity,
+         CASE WHEN canary_types IS NOT NULL THEN 'block' WHEN any_pii THEN 'alert' ELSE 'allow' END AS action,
+         CASE WHEN canary_types IS NOT NULL THEN 'Canary token detected: ' || canary_types
+              WHEN any_pii THEN 'Structured PII detected: ' || pattern_types ELSE 'No PII detected' END AS description
+  FROM pii)
+"""
+
+PII_VERDICT_SQL = "WITH " + PII_CTE + """
+SELECT seq, field, guardrail_type, passed, severity, action, description FROM pii_v
+"""
+
+SCAN_INPUT_SQL = "WITH " + PII_CTE + f"""
+, inj AS (
+  SELECT seq, {_count(R.DIRECT_INJECTION_RULES)} AS d, {_count(R.SUSPICIOUS_RULES)} AS s, {_INDIRECT_COUNT} AS i
+  FROM texts WHERE field = 'input')
+SELECT p.seq,
+       CASE WHEN NOT p.passed THEN p.guardrail_type WHEN d > 0 OR s > 0 OR i > 0 THEN 'prompt_injection'
+            ELSE 'input_sanitization' END AS guardrail_type,
+       p.passed AND d = 0 AND s = 0 AND i = 0 AS passed,
+       CASE WHEN NOT p.passed THEN p.severity WHEN d > 0 THEN 'CRITICAL' WHEN s > 0 THEN 'HIGH'
+            WHEN i > 0 THEN 'MEDIUM' ELSE 'INFO' END AS severity,
+       CASE WHEN NOT p.passed THEN p.action WHEN d > 0 OR s > 0 THEN 'block' WHEN i > 0 THEN 'alert'
+            ELSE 'allow' END AS action,
+       CASE WHEN NOT p.passed THEN p.description WHEN d > 0 THEN 'Direct prompt injection detected'
+            WHEN s > 0 THEN 'Suspicious behavior pattern detected'
+            WHEN i > 0 THEN 'Potential indirect prompt injection detected' ELSE 'Input passed all checks' END
+            AS description
+FROM pii_v p JOIN inj USING (seq) WHERE p.field = 'input'
+"""
+
+SCAN_OUTPUT_SQL = "WITH " + PII_CTE + """
+, outs AS (SELECT *, length(text) AS len, agent_id IS NOT NULL AND agent_id <> '' AS has_agent
+           FROM pii_v WHERE field = 'output'),
+base AS (SELECT agent_id, arg_min(seq, (ts, seq)) AS bseq, arg_min(len, (ts, seq)) AS blen
+         FROM outs WHERE passed AND has_agent GROUP BY agent_id),
+scored AS (
+  SELECT o.*, CASE WHEN o.passed AND o.has_agent AND o.seq <> b.bseq
+                   THEN CASE WHEN b.blen = 0 THEN 0.0 ELSE least(abs(o.len - b.blen) / b.blen, 1.0) END END
+              AS drift_score
+  FROM outs o LEFT JOIN base b ON b.agent_id = o.agent_id)
+SELECT seq,
+       CASE WHEN NOT passed THEN guardrail_type WHEN drift_score > 0.7 THEN 'behavioral_drift'
+            ELSE 'output_supervision' END AS guardrail_type,
+       passed AND coalesce(drift_score <= 0.7, true) AS passed,
+       CASE WHEN NOT passed THEN severity WHEN drift_score > 0.7 THEN 'HIGH' ELSE 'INFO' END AS severity,
+       CASE WHEN NOT passed THEN action WHEN drift_score > 0.7 THEN 'alert' ELSE 'allow' END AS action,
+       CASE WHEN NOT passed THEN description
+            WHEN drift_score > 0.7 THEN 'Behavioral drift detected: score '
+                 || CAST(CAST(drift_score AS DECIMAL(20, 4)) AS VARCHAR)
+            ELSE 'Output passed all checks' END AS description,
+       CAST(drift_score AS DOUBLE) AS drift_score
+FROM scored
+"""

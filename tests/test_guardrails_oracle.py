@@ -20,6 +20,9 @@ CASES = [
     (G.drift_baseline, GS.DRIFT_BASELINE_SQL),
     (G.drift_history, GS.DRIFT_HISTORY_SQL),
     (G.drift_verdict, GS.DRIFT_VERDICT_SQL),
+    (G.pii_verdict, GS.PII_VERDICT_SQL),
+    (G.scan_input, GS.SCAN_INPUT_SQL),
+    (G.scan_output, GS.SCAN_OUTPUT_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
