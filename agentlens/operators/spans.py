@@ -20,14 +20,6 @@ from agentlens.functions.time import DEFAULT_AS_OF, epoch_seconds_to_ts, shifted
 
 SPAN_KEY = ["trace_id", "span_id", "start_time"]
 
-STORED_COLUMNS = [
-    "sort_key", "trace_id", "span_id", "parent_span_id", "framework", "agent_id", "session_id",
-    "user_id", "kind", "name", "start_time", "end_time", "duration_ms", "status", "error_message",
-    "attributes", "threat_level", "gen_ai_system", "gen_ai_request_model",
-    "gen_ai_usage_input_tokens", "gen_ai_usage_output_tokens", "created_at",
-]
-
-
 def threat_level(attributes: Column, status: Column, duration_ms: Column) -> Column:
     """0 (safe) to 4 (critical); the first rule that holds decides.
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agentlens.plans.spans import STORED_SPAN_COLUMNS
 from agentlens.streaming import assemble, boundary, containment, guardrails, spans
 
 _ROLLUP_COLUMNS = {
@@ -23,8 +22,6 @@ _ROLLUP_COLUMNS = {
     "threat_hourly": ["threat_level", "hour", "framework", "event_count", "unique_agents"],
 }
 
-_INGEST_COLUMNS = [c for c in STORED_SPAN_COLUMNS if c not in ("batch_id", "line_no")]
-
 
 def stream_span_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out = spans.stream_span_ingest(spark, data_dir)

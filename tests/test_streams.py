@@ -9,7 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from agentlens.plans import boundary, containment, guardrails, lifecycle, spans, streams
+from agentlens.plans import boundary, containment, guardrails, spans, streams
 from tests.oracle import assert_same_frames
 
 STATIC = ["canaries", "tool_schemas"]
