@@ -337,3 +337,48 @@ def test_empty_metrics_are_one_row_of_zeros(spark):
     assert len(m) == 1 and m[0].total_contained == 0 and m[0].avg_containment_time_ms == 0.0
     d = K.containment_daily_metrics(K.containment_event_ingest(log)).collect()
     assert len(d) == 1 and d[0].total_events == 0 and d[0].max_containment_time_ms == 0.0
+
+
+def test_containment_lookup_flags_free_agents(spark):
+    rows = [_cl(1, "trigger", "a", 0.95, "terminated"), _cl(2, "trigger", "b", 0.5, "quarantined"),
+            _cl(3, "release", "b")]
+    log = table(spark, "containment_log", rows)
+    agents = spark.createDataFrame([("a",), ("b",), ("z",)], "agent_id string")
+    got = {r.agent_id: (r.is_contained, r.status) for r in K.containment_state(K.contained_agents(log), agents).collect()}
+    assert got == {"a": (True, "terminated"), "b": (False, None), "z": (False, None)}
+
+
+def test_profile_of_requested_unseen_pid(spark):
+    rows = [{"ts": t(1), "event_type": "syscall", "pid": 7, "ppid": 0, "uid": 0, "comm": "x", "args": None},
+            {"ts": t(2), "event_type": "file_open", "pid": 7, "ppid": 0, "uid": 0, "comm": "x", "args": "{}"}]
+    got = {r.pid: r for r in B.process_profile(table(spark, "boundary_events", rows), pids=[7, 8]).collect()}
+    assert got[7].total_events == 2 and got[7].event_types == ["file_open", "syscall"]
+    assert (got[8].total_events, got[8].avg_threat_score, got[8].last_event_time, got[8].event_types) == (0, 0.0, None, [])
+
+
+def test_summary_of_no_events(spark):
+    row = B.boundary_summary(table(spark, "boundary_events", [])).collect()
+    assert len(row) == 1 and (row[0].total_events, row[0].high_threat_count, row[0].event_counts) == (0, 0, {})
+
+
+def test_assembly_with_late_and_missing_ends(spark):
+    import datetime as dt
+
+    from agentlens.operators.lifecycle import span_assemble
+    from agentlens.streaming.assemble import bounded_assemble
+
+    rows = [
+        {"seq": 1, "ts": t(1), "record_type": "start", "span_id": "s1", "trace_id": "t", "attributes": '{"a": 1}'},
+        {"seq": 3, "ts": t(1, 0, 5), "record_type": "end", "span_id": "s1", "status": "ERROR", "attributes": '{"a": 2, "b": null}'},
+        {"seq": 2, "ts": t(1, 0, 9), "record_type": "end", "span_id": "s1", "status": "OK"},
+        {"seq": 4, "ts": t(1), "record_type": "start", "span_id": "s2", "attributes": "not json"},
+        {"seq": 5, "ts": t(1, 8), "record_type": "end", "span_id": "s2"},
+        {"seq": 6, "ts": t(1), "record_type": "end", "span_id": "s3"},
+    ]
+    records = table(spark, "span_records", rows)
+    batch = {r.span_id: r for r in span_assemble(records).collect()}
+    assert set(batch) == {"s1", "s2"}
+    assert batch["s1"].status == "OK" and batch["s1"].duration_ms == 9 * 60 * 1000.0
+    bounded = {r.span_id: r for r in bounded_assemble(records, dt.timedelta(hours=6)).collect()}
+    assert bounded["s2"].end_time is None and bounded["s2"].status == "OK"
+    assert json.loads(bounded["s2"].attributes) == {}
