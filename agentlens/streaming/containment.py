@@ -1,11 +1,12 @@
 """Watchdog and containment as streams, exact under out-of-order arrival.
 
-Rows are logged per micro-batch under a hash bucket of the agent. A batch
-recomputes the buckets it touched from their whole log with the batch
-operators, so a row that arrives after later ones is still taken in
-(ts, seq) order, and overwrites those buckets of the output (a marker row
-clears a bucket that became empty). A bucket holds many agents; its share of
-the log is what one batch re-reads.
+Rows are logged per micro-batch under a hash bucket of the agent and the UTC
+day. A batch recomputes, with the batch operators, the tail of each touched
+agent's log from the last point its new rows can influence (a tracking mark
+for the watchdog, a trigger for containment), so a row that arrives after
+later ones is still taken in (ts, seq) order. It then rewrites the touched
+buckets of the outputs: rows outside those tails are kept, the tails are
+replaced, and a marker row keeps a bucket that became empty from reviving.
 
 The watchdog's duration limit is an event-time timer: the clock is the
 greatest ts seen so far, and every batch re-evaluates the stored tracking
@@ -15,9 +16,13 @@ it has lasted longer than the limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from agentlens.functions.time import floor_to
+
 from agentlens.operators import containment as K
 from agentlens.operators import watchdog as W
 from agentlens.streaming.common import (
@@ -31,39 +36,80 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("agent_id")), F.lit(buckets)).cast("int"))
 
 
-def _with_markers(spark: SparkSession, table: DataFrame, bucket_ids: list[int]) -> DataFrame:
-    markers = spark.createDataFrame([(b,) for b in bucket_ids], "_bucket int").withColumn("_live", F.lit(False))
-    return table.withColumn("_live", F.lit(True)).unionByName(markers, allowMissingColumns=True)
-
-
-def _log_and_touch(spark: SparkSession, batch: DataFrame, batch_id: int, log_path: str, buckets: int):
-    rows = _bucketed(batch, buckets).withColumn("_batch", F.lit(batch_id))
-    overwrite_partitions(rows, log_path, ["_bucket", "_batch"])
-    touched = distinct_values(rows, "_bucket")
-    log = spark.read.parquet(log_path).filter(F.col("_bucket").isin(touched)).drop("_batch") if touched else None
-    return touched, log
+def _tail_starts(spark: SparkSession, rows: DataFrame, marks: DataFrame, back: int) -> DataFrame:
+    """Per touched agent, where recomputation starts: the ``back``-th latest mark at or
+    before the agent's earliest new row (NULL start: the agent's whole history)."""
+    firsts = rows.groupBy("agent_id").agg(F.min(F.struct("ts", "seq")).alias("_first"))
+    earlier = marks.join(firsts, "agent_id").filter(F.struct("ts", "seq") <= F.col("_first"))
+    ranked = earlier.withColumn(
+        "_r", F.row_number().over(Window.partitionBy("agent_id").orderBy(F.col("ts").desc(), F.col("seq").desc()))
+    ).filter(F.col("_r") <= back)
+    picked = ranked.groupBy("agent_id").agg(F.min(F.struct("ts", "seq")).alias("_start"))
+    return firsts.select("agent_id").join(picked, "agent_id", "left").withColumn("_touched", F.lit(True))
+
+
+def _in_tail(time_col: str, seq_col: str) -> Column:
+    after = F.struct(F.col(time_col).alias("ts"), F.col(seq_col).alias("seq")) >= F.col("_start")
+    return F.coalesce(F.col("_touched") & (F.col("_start").isNull() | after), F.lit(False))
+
+
+def _replace_tails(spark: SparkSession, path: str, fresh: DataFrame, starts: DataFrame, touched: list[int],
+                   time_col: str, seq_col: str, buckets: int) -> None:
+    """Rewrite the touched buckets of ``path``: old rows outside the recomputed tails, plus ``fresh``."""
+    parts = [fresh.transform(lambda d: _bucketed(d, buckets)).withColumn("_live", F.lit(True))]
+    old = read_if_present(spark, path)
+    if old is not None:
+        live = live_rows(old.filter(F.col("_bucket").isin(touched)))
+        kept = live.join(starts, "agent_id", "left").filter(~_in_tail(time_col, seq_col)).drop("_start", "_touched")
+        parts.append(kept.withColumn("_live", F.lit(True)))
+    markers = spark.createDataFrame([(b,) for b in touched], "_bucket int").withColumn("_live", F.lit(False))
+    table = parts[0]
+    for part in parts[1:] + [markers]:
+        table = table.unionByName(part, allowMissingColumns=True)
+    table.write.mode("overwrite").partitionBy("_bucket").parquet(path + ".next")
+    overwrite_partitions(spark.read.parquet(path + ".next"), path, ["_bucket"])
 
 
 def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits = W.DEFAULT_LIMITS,
                     available_now: bool = True, files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Keep containment decisions of the watchdog log current; returns the output folder."""
+    """Keep containment decisions of the watchdog log current; returns the output folder.
+
+    Counters reset at every track row, so a new row can only change decisions
+    from the second-latest track or untrack mark before it onwards. Each batch
+    re-reads just that tail of every touched agent's log (the log is
+    partitioned by agent bucket and UTC day, so the scan prunes to it),
+    recomputes those decisions and periods, and replaces them.
+    """
     paths = stream_paths(spark, data_dir, "watchdog")
     log_path = paths["state"] + "/log"
+    marks_path = paths["state"] + "/marks"
     periods_path = paths["state"] + "/periods"
     clock_path = paths["state"] + "/clock"
     signals_path = paths["output"] + "/signal_triggers"
     duration_path = paths["output"] + "/duration_triggers"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, log = _log_and_touch(spark, batch, batch_id, log_path, buckets)
+        rows = (_bucketed(batch, buckets).withColumn("_day", F.date_format(floor_to(F.col("ts"), "day"), "yyyy-MM-dd"))
+                .withColumn("_batch", F.lit(batch_id)))
+        overwrite_partitions(rows, log_path, ["_bucket", "_day", "_batch"])
+        overwrite_partitions(rows.filter(F.col("event_type").isin("track", "untrack"))
+                             .select("agent_id", "ts", "seq", "_bucket", "_batch"), marks_path, ["_bucket", "_batch"])
+        touched = distinct_values(rows, "_bucket")
         if touched:
-            log = log.drop("_bucket")
-            decisions = W.watchdog_containment(log, limits).filter(F.col("trigger_type") != "duration")
-            overwrite_partitions(_with_markers(spark, _bucketed(decisions, buckets), touched), signals_path,
-                                 ["_bucket"])
-            periods = W.tracking_periods(log)
-            overwrite_partitions(_with_markers(spark, _bucketed(periods, buckets), touched), periods_path,
-                                 ["_bucket"])
+            marks = spark.read.parquet(marks_path).filter(F.col("_bucket").isin(touched)).select("agent_id", "ts", "seq")
+            starts = _tail_starts(spark, rows, marks, back=2).persist()
+            earliest = starts.agg(F.min(F.col("_start.ts")), F.count_if(F.col("_start").isNull())).collect()[0]
+            log = spark.read.parquet(log_path).filter(F.col("_bucket").isin(touched))
+            if earliest[1] == 0 and earliest[0] is not None:
+                first_day = (earliest[0] - dt.timedelta(days=1)).strftime("%Y-%m-%d")
+                log = log.filter(F.col("_day") >= first_day)
+            tail = (log.join(starts, "agent_id").filter(_in_tail("ts", "seq"))
+                    .drop("_start", "_touched", "_bucket", "_day", "_batch"))
+            decisions = W.watchdog_containment(tail, limits).filter(F.col("trigger_type") != "duration")
+            _replace_tails(spark, signals_path, decisions, starts, touched, "ts", "seq", buckets)
+            _replace_tails(spark, periods_path, W.tracking_periods(tail), starts, touched, "start_time", "track_seq",
+                           buckets)
+            starts.unpersist()
         previous = read_if_present(spark, clock_path)
         clocks = batch.agg(F.max("ts").alias("clock"))
         if previous is not None:
@@ -101,33 +147,51 @@ def stream_containment(spark: SparkSession, data_dir: str, available_now: bool =
                        buckets: int = DEFAULT_BUCKETS) -> str:
     """Maintain each agent's containment state from triggers and releases; returns the output folder.
 
-    Writes the contained agents, the release outcomes as they are decided,
-    and a change log with each touched agent's state after every batch.
+    A new row can only change outcomes from the latest trigger at or before
+    it, so each batch re-reads that tail of every touched agent's log and
+    replaces the release outcomes and contained-agent rows it decides. Writes
+    the contained agents, the release outcomes as they are decided, and a
+    change log with each touched agent's state after every batch.
     """
     paths = stream_paths(spark, data_dir, "containment")
     log_path = paths["state"] + "/log"
+    marks_path = paths["state"] + "/triggers"
     contained_path = paths["output"] + "/contained_agents"
     releases_path = paths["output"] + "/release_outcomes"
     changes_path = paths["output"] + "/state_changes"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        touched, log = _log_and_touch(spark, batch, batch_id, log_path, buckets)
+        rows = (_bucketed(batch, buckets).withColumn("_day", F.date_format(floor_to(F.col("ts"), "day"), "yyyy-MM-dd"))
+                .withColumn("_batch", F.lit(batch_id)))
+        overwrite_partitions(rows, log_path, ["_bucket", "_day", "_batch"])
+        overwrite_partitions(rows.filter(F.col("entry_type") == "trigger")
+                             .select("agent_id", "ts", "seq", "_bucket", "_batch"), marks_path, ["_bucket", "_batch"])
+        touched = distinct_values(rows, "_bucket")
         if not touched:
             return
-        log = log.drop("_bucket")
-        releases = K.release_outcomes(log).persist()
-        contained = K.contained_agents(log, releases=releases).persist()
-        overwrite_partitions(_with_markers(spark, _bucketed(contained, buckets), touched), contained_path, ["_bucket"])
-        overwrite_partitions(_with_markers(spark, _bucketed(releases.drop("trigger_seq"), buckets), touched),
-                             releases_path, ["_bucket"])
+        marks = spark.read.parquet(marks_path).filter(F.col("_bucket").isin(touched)).select("agent_id", "ts", "seq")
+        starts = _tail_starts(spark, rows, marks, back=1).persist()
+        earliest = starts.agg(F.min(F.col("_start.ts")), F.count_if(F.col("_start").isNull())).collect()[0]
+        log = spark.read.parquet(log_path).filter(F.col("_bucket").isin(touched))
+        if earliest[1] == 0 and earliest[0] is not None:
+            log = log.filter(F.col("_day") >= (earliest[0] - dt.timedelta(days=1)).strftime("%Y-%m-%d"))
+        tail = (log.join(starts, "agent_id").filter(_in_tail("ts", "seq"))
+                .drop("_start", "_touched", "_bucket", "_day", "_batch")).persist()
+        releases = K.release_outcomes(tail).persist()
+        contained = K.contained_agents(tail, releases=releases).persist()
+        # Every touched agent's contained row is decided again, whatever its time.
+        whole = starts.select("agent_id", F.lit(None).cast(starts.schema["_start"].dataType).alias("_start"),
+                              "_touched")
+        _replace_tails(spark, contained_path, contained, whole, touched, "since", "trigger_seq", buckets)
+        _replace_tails(spark, releases_path, releases.drop("trigger_seq"), starts, touched, "ts", "seq", buckets)
         agents = batch.select("agent_id").distinct()
         changes = agents.join(contained, "agent_id", "left").select(
             "agent_id", F.lit(batch_id).alias("batch_id"), F.col("trigger_seq").isNotNull().alias("contained"),
             "trigger_seq", "action", "status", "since",
         )
         overwrite_partitions(changes.withColumn("_batch", F.lit(batch_id)), changes_path, ["_batch"])
-        releases.unpersist()
-        contained.unpersist()
+        for df in (contained, releases, tail, starts):
+            df.unpersist()
 
     run_foreach_batch(source_stream(spark, data_dir, "containment_log", files_per_trigger), on_batch,
                       paths["checkpoint"], available_now)

@@ -104,3 +104,43 @@ def test_span_assembly_stream(spark, sf01, fresh_storage):
     expected = bounded_assemble(read_table(spark, folder, "span_records"))
     assert_same_frames(result, expected)
     assert result.count() == result.select("span_id").distinct().count()
+
+
+def _stage_interleaved(src_dir: str, table: str, parts: int) -> tuple[str, list[str]]:
+    """Like ``_stage`` but file i holds the rows with seq % parts == i, so every file spans the whole time range."""
+    import pyarrow.compute as pc
+
+    folder = tempfile.mkdtemp(prefix="agentlens-stream-")
+    data = pq.read_table(os.path.join(src_dir, f"{table}.parquet"))
+    target = os.path.join(folder, f"{table}.parquet")
+    os.makedirs(target)
+    hold = os.path.join(folder, "_held")
+    os.makedirs(hold)
+    held = []
+    for i in range(parts):
+        name = f"part-{i:05d}.parquet"
+        chunk = data.filter(pc.equal(pc.bit_wise_and(data["seq"], parts - 1), i))
+        pq.write_table(chunk, os.path.join(hold if i else target, name))
+        if i:
+            held.append(name)
+    return folder, held
+
+
+@pytest.mark.parametrize("table", ["watchdog_log", "containment_log"])
+def test_order_dependent_streams_with_interleaved_files(spark, sf01, fresh_storage, table):
+    folder, held = _stage_interleaved(sf01, table, 4)
+    job = streams.stream_watchdog if table == "watchdog_log" else streams.stream_containment
+    job(spark, folder)
+    for name in held:
+        _release(folder, table, name)
+        result = job(spark, folder)
+    log = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+    if table == "watchdog_log":
+        from agentlens.functions.time import UTC
+        from agentlens.operators.watchdog import watchdog_containment
+
+        as_of = log.agg({"ts": "max"}).collect()[0][0].replace(tzinfo=UTC)
+        expected = watchdog_containment(log, as_of=as_of)
+    else:
+        expected = containment.contained_agents(spark, folder)
+    assert_same_frames(result, expected)
