@@ -147,3 +147,44 @@ SELECT count(*) AS total_events, coalesce(avg(total_time_ms), 0.0) AS avg_contai
        CAST(count_if(status = 'quarantined') AS BIGINT) AS quarantines
 FROM events WHERE created_at > TIMESTAMP '2027-01-01 00:00:00' - INTERVAL 24 HOUR
 """
+
+
+def _decision(trigger_type: str, select_sql: str) -> str:
+    return f"""SELECT seq, '{trigger_type}' AS trigger_type, agent_id, ts, session_id, container_id,
+       CAST(threat_score AS DOUBLE) AS threat_score, reason FROM ({select_sql})"""
+
+
+def _body(sql: str) -> str:
+    """The final SELECT of a statement that starts with the shared watchdog CTE."""
+    return sql[len(WATCHDOG_CTE):]
+
+
+WATCHDOG_CONTAINMENT_SQL = WATCHDOG_CTE + f"""
+, triggers AS (
+  {_decision('loop', _body(WATCHDOG_LOOPS_SQL))}
+  UNION ALL {_decision('cost', _body(WATCHDOG_COST_SQL))}
+  UNION ALL {_decision('connections', _body(WATCHDOG_CONNECTIONS_SQL))}
+  UNION ALL {_decision('memory', _body(WATCHDOG_MEMORY_SQL))}
+  UNION ALL {_decision('duration', _body(WATCHDOG_DURATION_SQL))})
+SELECT seq, trigger_type, agent_id, ts, session_id, container_id, threat_score, reason,
+       CASE WHEN threat_score >= 0.9 THEN 'terminate' WHEN threat_score >= 0.7 THEN 'honeypot'
+            ELSE 'quarantine' END AS action,
+       'ks_' || CAST(epoch_us(ts) // 1000 AS VARCHAR) || '_' || substr(agent_id, 1, 8) AS event_id,
+       'pending' AS status
+FROM triggers
+"""
+
+CONTAINMENT_DECISION_SQL = f"""
+WITH watchdog AS ({WATCHDOG_CONTAINMENT_SQL}),
+manual AS (
+  SELECT seq, ts AT TIME ZONE 'UTC' AS ts, agent_id, coalesce(session_id, '') AS session_id,
+         coalesce(container_id, 'unknown') AS container_id, reason, coalesce(threat_score, 0.8) AS threat_score
+  FROM containment_log WHERE entry_type = 'trigger')
+SELECT 'watchdog' AS source, seq, trigger_type, agent_id, session_id, container_id, ts, reason, threat_score, action,
+       event_id, status FROM watchdog
+UNION ALL
+SELECT 'manual', seq, 'manual', agent_id, session_id, container_id, ts, reason, threat_score,
+       CASE WHEN threat_score >= 0.9 THEN 'terminate' WHEN threat_score >= 0.7 THEN 'honeypot' ELSE 'quarantine' END,
+       'ks_' || CAST(epoch_us(ts) // 1000 AS VARCHAR) || '_' || substr(agent_id, 1, 8), 'pending'
+FROM manual
+"""

@@ -250,3 +250,95 @@ SELECT seq,
        CAST(drift_score AS DOUBLE) AS drift_score
 FROM scored
 """
+
+
+def _declared(k: str) -> str:
+    return f"list_filter(params, lambda x: x.name = {k})[1].type"
+
+
+def _json_type(k: str) -> str:
+    return f"json_type(p, '$.\"' || {k} || '\"')"
+
+
+def _raw(k: str) -> str:
+    return f"CAST(json_extract(p, '$.\"' || {k} || '\"') AS VARCHAR)"
+
+
+_WRONG = f"""CASE {_declared('k')}
+      WHEN 'string' THEN {_json_type('k')} <> 'VARCHAR'
+      WHEN 'integer' THEN NOT ({_json_type('k')} IN ('BIGINT', 'UBIGINT', 'BOOLEAN')
+                               OR ({_json_type('k')} = 'DOUBLE' AND regexp_full_match({_raw('k')}, '-?[0-9]+')))
+      WHEN 'number' THEN {_json_type('k')} NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+      WHEN 'boolean' THEN {_json_type('k')} <> 'BOOLEAN'
+      WHEN 'array' THEN {_json_type('k')} <> 'ARRAY'
+      WHEN 'object' THEN {_json_type('k')} <> 'OBJECT'
+      ELSE false END"""
+
+TOOL_VALIDATION_SQL = f"""
+WITH calls AS (
+  SELECT seq, ts AT TIME ZONE 'UTC' AS ts, tool_name, TRY_CAST(tool_params AS JSON) AS p FROM scan_requests
+  WHERE route = 'exchange' AND tool_name IS NOT NULL AND tool_name <> ''),
+objs AS (SELECT * FROM calls WHERE json_type(p) = 'OBJECT'),
+sch AS (
+  SELECT o.seq, arg_max(s.required, s.registered_at) AS required, arg_max(s.params, s.registered_at) AS params,
+         true AS found
+  FROM objs o JOIN tool_schemas s ON s.tool_name = o.tool_name AND (s.registered_at AT TIME ZONE 'UTC') <= o.ts
+  GROUP BY o.seq),
+j AS (SELECT o.seq, o.tool_name, o.p, s.required, s.params, coalesce(s.found, false) AS found
+      FROM objs o LEFT JOIN sch s ON s.seq = o.seq),
+v AS (
+  SELECT seq, tool_name, found,
+         CASE WHEN found THEN list_concat(
+             list_transform(list_filter(required, lambda r: NOT list_contains(json_keys(p), r)),
+                            lambda r: 'Missing required parameter: ' || r),
+             list_transform(list_filter(json_keys(p), lambda k: {_WRONG}),
+                            lambda k: 'Parameter ' || k || ' has wrong type: expected ' || {_declared('k')}))
+              ELSE CAST([] AS VARCHAR[]) END AS violations
+  FROM j)
+SELECT seq, tool_name, 'tool_parameter_validation' AS guardrail_type, NOT found OR len(violations) = 0 AS passed,
+       CASE WHEN found AND len(violations) > 0 THEN 'MEDIUM' ELSE 'INFO' END AS severity,
+       CASE WHEN found AND len(violations) > 0 THEN 'block' ELSE 'allow' END AS action,
+       CASE WHEN NOT found THEN 'No schema registered for tool: ' || tool_name
+            WHEN len(violations) > 0 THEN 'Parameter validation failed: ' || array_to_string(violations, ', ')
+            ELSE 'Parameters valid' END AS description,
+       violations
+FROM v
+"""
+
+_CHECKS_CTE = f"""
+si AS ({SCAN_INPUT_SQL}),
+so AS ({SCAN_OUTPUT_SQL}),
+tv AS ({TOOL_VALIDATION_SQL}),
+req AS (SELECT seq, route, ts AT TIME ZONE 'UTC' AS ts, agent_id, session_id,
+               TRY_CAST(tool_params AS JSON) AS p, tool_name FROM scan_requests),
+exchange_checks AS (
+  SELECT si.seq, 1 AS check_no, guardrail_type, passed, severity, action, description
+  FROM si JOIN req ON req.seq = si.seq WHERE req.route = 'exchange'
+  UNION ALL
+  SELECT so.seq, 2, guardrail_type, passed, severity, action, description
+  FROM so JOIN req ON req.seq = so.seq WHERE req.route = 'exchange'
+  UNION ALL
+  SELECT tv.seq, 3, guardrail_type, passed, severity, action, description
+  FROM tv JOIN req ON req.seq = tv.seq
+  WHERE req.route = 'exchange' AND json_type(req.p) = 'OBJECT' AND len(json_keys(req.p)) > 0)
+"""
+
+CHECK_ALL_SQL = "WITH " + _CHECKS_CTE + """
+SELECT seq, CAST(check_no AS INTEGER) AS check_no, guardrail_type, passed, severity, action, description
+FROM exchange_checks
+"""
+
+GUARDRAIL_SCAN_SQL = "WITH " + _CHECKS_CTE + """,
+all_checks AS (
+  SELECT si.seq, 1 AS check_no, guardrail_type, passed, severity, action, description
+  FROM si JOIN req ON req.seq = si.seq WHERE req.route = 'input'
+  UNION ALL
+  SELECT so.seq, 1, guardrail_type, passed, severity, action, description
+  FROM so JOIN req ON req.seq = so.seq WHERE req.route = 'output'
+  UNION ALL
+  SELECT * FROM exchange_checks)
+SELECT substr(sha256(CAST(c.seq AS VARCHAR) || ':' || CAST(c.check_no AS VARCHAR)), 1, 32) AS result_id, c.seq,
+       CAST(c.check_no AS INTEGER) AS check_no, c.guardrail_type, c.passed, c.severity, c.action, c.description,
+       coalesce(r.agent_id, '') AS agent_id, coalesce(r.session_id, '') AS session_id, r.ts AS created_at
+FROM all_checks c JOIN req r ON r.seq = c.seq
+"""

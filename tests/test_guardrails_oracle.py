@@ -23,6 +23,9 @@ CASES = [
     (G.pii_verdict, GS.PII_VERDICT_SQL),
     (G.scan_input, GS.SCAN_INPUT_SQL),
     (G.scan_output, GS.SCAN_OUTPUT_SQL),
+    (G.tool_validation, GS.TOOL_VALIDATION_SQL),
+    (G.check_all, GS.CHECK_ALL_SQL),
+    (G.guardrail_scan, GS.GUARDRAIL_SCAN_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
