@@ -188,3 +188,8 @@ SELECT 'manual', seq, 'manual', agent_id, session_id, container_id, ts, reason,
        'ks_' || CAST(epoch_us(ts) // 1000 AS VARCHAR) || '_' || substr(agent_id, 1, 8), 'pending'
 FROM manual
 """
+
+# The stream's clock is the latest event time it has seen: the greatest ts of the log.
+STREAM_WATCHDOG_SQL = WATCHDOG_CONTAINMENT_SQL.replace(
+    "TIMESTAMP '2027-01-01 00:00:00'", "(SELECT max(ts AT TIME ZONE 'UTC') FROM watchdog_log)"
+)

@@ -144,3 +144,10 @@ def test_order_dependent_streams_with_interleaved_files(spark, sf01, fresh_stora
     else:
         expected = containment.contained_agents(spark, folder)
     assert_same_frames(result, expected)
+
+
+def test_watchdog_stream_matches_its_statement(spark, sf01, fresh_storage):
+    from agentlens.plans import containment_sql
+    from tests.oracle import assert_same, duckdb_over
+
+    assert_same(streams.stream_watchdog(spark, sf01), duckdb_over(sf01), containment_sql.STREAM_WATCHDOG_SQL)
