@@ -66,3 +66,4 @@ SELECT run_id, coalesce(parent_run_id, '') AS parent_span_id, session_id, framew
          AS output_tokens
 FROM j
 """
+
