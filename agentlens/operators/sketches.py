@@ -7,10 +7,11 @@ hash mapped to (0, 1]. The relative standard error is about 1/sqrt(k - 2).
 
 The sketch depends only on the set of values, never on row order or
 partitioning, and sketches of groups (e.g. days) merge by taking the ``k``
-smallest hashes of their union. Work is bounded per group: duplicates are
-removed by a partial aggregation and the top-``k`` cut runs partially in
-every task before the shuffle, so no task ever holds more than ``k`` hashes of
-a group per input partition.
+smallest hashes of their union. Work is bounded per group: every task cuts
+its rows to the ``k`` smallest distinct hashes of each group before the
+shuffle (an Arrow-batched pandas step, as no built-in aggregate keeps a
+bounded set of distinct values), so at most ``k`` hashes per group and task
+cross the network.
 """
 
 from __future__ import annotations
@@ -28,11 +29,39 @@ _TWO_64 = float(2**64)
 _TWO_63 = float(2**63)
 
 
+def _partial_smallest(groups: Sequence[str], k: int):
+    """Per task: keep, for every group, only its ``k`` smallest distinct hashes.
+
+    Batches arrive through Arrow; the running state never holds more than
+    ``k`` hashes per group, so memory is bounded whatever the task's size.
+    """
+    keys = list(groups)
+
+    def run(batches):
+        import pandas as pd
+
+        state = None
+        for pdf in batches:
+            merged = pdf if state is None else pd.concat([state, pdf], ignore_index=True)
+            merged = merged.drop_duplicates()
+            state = merged.sort_values("h", kind="stable").groupby(keys, sort=False, dropna=False).head(k)
+        if state is not None and len(state):
+            yield state
+
+    return run
+
+
 def kmv_sketch(df: DataFrame, groups: Sequence[str], value: Column, k: int = DEFAULT_K) -> DataFrame:
-    """The sketch rows: (groups..., h) for the ``k`` smallest distinct hashes of each group."""
-    hashed = df.select(*groups, F.xxhash64(value).alias("h")).distinct()
+    """The sketch rows: (groups..., h) for the ``k`` smallest distinct hashes of each group.
+
+    Each task first cuts every group to its ``k`` smallest distinct hashes, so
+    at most ``k`` rows per group and task are shuffled; the exact cut runs
+    after the shuffle.
+    """
+    hashed = df.select(*groups, F.xxhash64(value).alias("h"))
+    partial = hashed.mapInPandas(_partial_smallest(groups, k), hashed.schema)
     w = Window.partitionBy(*groups).orderBy(F.col("h"))
-    return hashed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
+    return partial.distinct().withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
 def kmv_estimate(sketch: DataFrame, groups: Sequence[str], k: int = DEFAULT_K, out: str = "distinct") -> DataFrame:
