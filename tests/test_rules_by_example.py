@@ -382,3 +382,15 @@ def test_assembly_with_late_and_missing_ends(spark):
     bounded = {r.span_id: r for r in bounded_assemble(records, dt.timedelta(hours=6)).collect()}
     assert bounded["s2"].end_time is None and bounded["s2"].status == "OK"
     assert json.loads(bounded["s2"].attributes) == {}
+
+
+def test_rate_limits_are_strict_per_aligned_window(spark):
+    rows = [{"ts": t(1, 0, 0, 0, 100 * i), "event_type": "syscall", "pid": 1, "ppid": 0, "uid": 0, "comm": "x"}
+            for i in range(3)]
+    rows += [{"ts": t(1, 0, 0, 1), "event_type": "syscall", "pid": 1, "ppid": 0, "uid": 0, "comm": "x"}]
+    rows += [{"ts": t(1, 0, 1, s), "event_type": "network_connect", "pid": 2, "ppid": 0, "uid": 0, "comm": "x"}
+             for s in (0, 30, 59)]
+    rows += [{"ts": t(1, 0, 2, 0), "event_type": "network_connect", "pid": 2, "ppid": 0, "uid": 0, "comm": "x"}]
+    out = {(r.pid, r.limit_type, r.window_start.minute, r.window_start.second): r.event_count
+           for r in B.boundary_rate_limits(table(spark, "boundary_events", rows), 2, 2).collect()}
+    assert out == {(1, "syscalls_per_second", 0, 0): 3, (2, "connections_per_minute", 1, 0): 3}
