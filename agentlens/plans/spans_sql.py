@@ -264,3 +264,17 @@ SELECT p.session_id, e.event_id,
        e.trace_id, e.span_id, e.event_type, e.severity, e.description, e.created_at
 FROM security_events e JOIN pairs p ON p.trace_id = e.trace_id
 """
+
+SESSION_REPORT_SQL = SPANS_CTE + ", " + SECURITY_EVENTS_CTE + f"""
+, pairs AS (SELECT DISTINCT session_id, trace_id FROM spans),
+lists AS (
+  SELECT p.session_id,
+         list(struct_pack(event_id := e.event_id, event_type := e.event_type, severity := e.severity,
+                          description := e.description, created_at := e.created_at)
+              ORDER BY e.created_at DESC, e.event_id) AS events
+  FROM security_events e JOIN pairs p ON p.trace_id = e.trace_id GROUP BY p.session_id),
+summary AS ({SESSION_SUMMARY_BODY})
+SELECT s.session_id, s.user_id, s.framework, s.start_time, s.end_time, s.total_spans, s.error_count,
+       s.avg_duration_ms, s.max_threat_level, coalesce(l.events, []) AS events
+FROM summary s LEFT JOIN lists l ON l.session_id = s.session_id
+"""

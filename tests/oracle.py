@@ -25,6 +25,8 @@ def _normal(value):
         return None
     if isinstance(value, float):
         return None if math.isnan(value) else value
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
         return tuple(sorted((str(k), _normal(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
@@ -33,8 +35,6 @@ def _normal(value):
         return _normal(value.tolist())
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
-    if hasattr(value, "asDict"):
-        return tuple(_normal(v) for v in value.asDict().values())
     return value
 
 

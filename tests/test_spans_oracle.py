@@ -34,6 +34,7 @@ CASES = [
     (P.security_event_ingest, S.SECURITY_EVENT_INGEST_SQL),
     (P.security_event_retention, S.SECURITY_EVENT_RETENTION_SQL),
     (P.session_security_events, S.SESSION_SECURITY_EVENTS_SQL),
+    (P.session_report, S.SESSION_REPORT_SQL),
 ]
 
 
