@@ -114,3 +114,10 @@ BOUNDARY_RETENTION_SQL = """
 SELECT ts AT TIME ZONE 'UTC' AS ts, event_type, pid, ppid, uid, comm, args, metadata FROM boundary_events
 WHERE (ts AT TIME ZONE 'UTC') + INTERVAL 7 DAY > TIMESTAMP '2027-01-01 00:00:00'
 """
+
+BOUNDARY_SUMMARY_SQL = SCORED_CTE + """
+, per_type AS (SELECT event_type, count(*) AS n, count_if(threat_score >= 0.5) AS high FROM judged GROUP BY event_type)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total_events, CAST(coalesce(sum(high), 0) AS BIGINT) AS high_threat_count,
+       coalesce(map_from_entries(list(struct_pack(k := event_type, v := n))), MAP {}) AS event_counts
+FROM per_type
+"""
