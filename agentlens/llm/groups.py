@@ -7,10 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """``value``, worked out once a row: filters on it are not moved below it, where each use would compute it again."""
+    return F.explode(F.array(value))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` stored in the session's shared checkpoint folder, so that a lost executor costs no recomputation."""
     context = df.sparkSession.sparkContext
