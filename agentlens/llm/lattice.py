@@ -13,8 +13,8 @@ class Lattice:
     """Nodes are places between characters: a chunk of n characters has n + 1, numbered in a row.
 
     Candidates are the pieces that end at a node, in order of the node and then of
-    their start. ``piece`` is an id, or minus the code point for a character that
-    has no piece of its own.
+    their start. ``piece`` is an id, or -1 minus the code point for a character
+    that has no piece of its own.
     """
 
     def __init__(self, vocabulary: Vocabulary, chunks: list[str]) -> None:
@@ -40,7 +40,7 @@ class Lattice:
         if len(lacking):
             at = np.searchsorted(end, lacking, side="right")
             end, length = np.insert(end, at, lacking), np.insert(length, at, 1)
-            piece, score = np.insert(piece, at, -codes[lacking]), np.insert(score, at, vocabulary.unknown)
+            piece, score = np.insert(piece, at, -1 - codes[lacking]), np.insert(score, at, vocabulary.unknown)
             each[lacking] += 1
         self.end, self.start, self.length, self.piece, self.score = end, end - length, length, piece, score
         self.first = np.concatenate([[0], np.cumsum(each)])

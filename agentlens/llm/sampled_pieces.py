@@ -93,7 +93,7 @@ def _spell_unknown(owner: np.ndarray, pieces: np.ndarray, byte_ids: np.ndarray)
     unknown = np.flatnonzero(pieces < 0)
     if not len(unknown):
         return owner, pieces
-    codes, which = np.unique(-pieces[unknown], return_inverse=True)
+    codes, which = np.unique(-1 - pieces[unknown], return_inverse=True)
     spelled = [byte_ids[list(chr(code).encode())] for code in codes]
     each = np.ones(len(pieces), dtype=np.int64)
     each[unknown] = np.array([len(x) for x in spelled])[which]

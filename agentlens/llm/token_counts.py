@@ -28,7 +28,7 @@ def token_counts(vocabulary: Vocabulary, chunks: list[str]) -> np.ndarray:
     lattice = Lattice(vocabulary, chunks)
     best, count = np.zeros(lattice.nodes), np.zeros(lattice.nodes, dtype=np.int64)
     # A character without a piece of its own takes one token a byte of its UTF-8 form.
-    tokens = np.where(lattice.piece < 0, 1 + np.searchsorted([0x80, 0x800, 0x10000], -lattice.piece, side="right"), 1)
+    tokens = np.where(lattice.piece < 0, 1 + np.searchsorted([0x80, 0x800, 0x10000], -1 - lattice.piece, side="right"), 1)
     for nodes, candidates, begins in lattice.steps():
         score = best[lattice.start[candidates]] + lattice.score[candidates]
         best[nodes] = np.maximum.reduceat(score, begins)
