@@ -13,8 +13,19 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Variant of a JSON text, NULL when the text is NULL or not JSON."""
-    return F.try_parse_json(text)
+    """Variant of a JSON text, NULL when the text is NULL or not JSON.
+
+    The parser stops after the first complete value. A text counts only if it is
+    also one whole element of a list and one whole member of an object.
+    """
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull() & F.try_parse_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(alone, F.try_parse_json(text))
+
+
+def object_text(text: Column) -> Column:
+    """The text where it is one JSON object, else NULL."""
+    return F.when(is_object(parse(text)), text)
 
 
 def path(key: str) -> str:

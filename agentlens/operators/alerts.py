@@ -50,7 +50,7 @@ def dispatch(events: DataFrame, handlers: Sequence[tuple[str, Handler]]) -> list
             handler(events)
             report.append(Delivery(name, True, None))
         except Exception as exc:
-            report.append(Delivery(name, False, f"{type(exc).__name__}: {exc}"[:500]))
+            report.append(Delivery(name, False, f"{type(exc).__name__}: {exc}"))
     return report
 
 

@@ -69,7 +69,7 @@ def _string_object(pairs: dict[str, Column]) -> Column:
         F.create_map(*[x for k, v in pairs.items() for x in (F.lit(k), v)]),
         lambda _k, v: v.isNotNull() & (v != ""),
     ))
-    return F.from_json(text, "map<string,variant>")
+    return F.from_json(J.object_text(text), "map<string,variant>")
 
 
 def span_context(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -127,7 +127,7 @@ def span_genai_attributes(records: DataFrame) -> DataFrame:
     """Per span, the latest value of each generative-AI key across its request,
     response and usage records (highest seq holding the key wins)."""
     rows = records.filter(F.col("record_type").isin("request", "response", "usage") & F.col("span_id").isNotNull())
-    rows = rows.withColumn("_m", F.from_json(F.col("attributes"), "map<string,string>"))
+    rows = rows.withColumn("_m", F.from_json(J.object_text(F.col("attributes")), "map<string,string>"))
     aggs = []
     for key, name, dtype in GENAI_KEYS:
         holds = F.coalesce(F.map_contains_key(F.col("_m"), F.lit(key)), F.lit(False))

@@ -194,29 +194,46 @@ def keyword_judge(markers: Sequence[str] = ("patient record", "date of birth", "
 JUDGE_SCHEMA = "seq bigint, field string, pii_found boolean, pii_types array<string>"
 
 
-def pii_judge(texts: DataFrame, judge: JudgeFn, max_chars: int = 1000) -> DataFrame:
-    """Ask ``judge`` about the first ``max_chars`` characters of each text.
-
-    Runs batched through Arrow with ``mapInPandas``, so the model sees whole
-    batches. A malformed or failed answer counts as no finding.
+def _judged(judge: JudgeFn, pieces: pd.Series) -> list[dict | None]:
+    """The judge's answer per piece; None where it fails or gives no JSON object."""
+    try:
+        answers = judge(pieces)
+    except Exception:
+        if len(pieces) == 1:
+            return [None]
+        # One text that the model can't take must not cost the others their answer.
+        return [answer for k in range(len(pieces)) for answer in _judged(judge, pieces.iloc[k : k + 1])]
+    out: list[dict | None] = []
+    for answer in answers:
+        try:
+            parsed = json.loads(answer) if isinstance(answer, str) else None
+        except ValueError:
+            parsed = None
+        out.append(parsed if isinstance(parsed, dict) else None)
+    return out
+
+
+def pii_judge(texts: DataFrame, judge: JudgeFn, max_chars: int = 1000, overlap: int = 200) -> DataFrame:
+    """Ask ``judge`` about each whole text, in overlapping pieces of ``max_chars`` characters.
+
+    A text has a finding if one of its pieces has. ``pii_found`` is null if a
+    piece got no usable answer and the others no finding. Runs batched through
+    Arrow with ``mapInPandas``, so the model sees whole batches.
     """
+    step = max_chars - overlap
+
     def run(batches):
         for pdf in batches:
-            try:
-                answers = judge(pdf["text"].fillna("").str.slice(0, max_chars))
-            except Exception:
-                answers = pd.Series([None] * len(pdf), index=pdf.index)
+            cut = [[t[k : k + max_chars] for k in range(0, max(len(t) - overlap, 1), step)] for t in pdf["text"].fillna("")]
+            answers = iter(_judged(judge, pd.Series([piece for pieces in cut for piece in pieces])))
             found, types = [], []
-            for a in answers:
-                try:
-                    obj = json.loads(a) if isinstance(a, str) else None
-                    ok = isinstance(obj, dict) and bool(obj.get("pii_found"))
-                    listed = obj.get("pii_types") if ok and isinstance(obj.get("pii_types"), list) else []
-                except (ValueError, TypeError):
-                    ok, listed = False, []
-                found.append(ok)
-                types.append([str(x) for x in listed])
-            yield pd.DataFrame({"seq": pdf["seq"], "field": pdf["field"], "pii_found": found, "pii_types": types})
+            for pieces in cut:
+                own = [next(answers) for _ in pieces]
+                hits = [a for a in own if a and a.get("pii_found")]
+                found.append(True if hits else None if None in own else False)
+                listed = [str(x) for a in hits if isinstance(a.get("pii_types"), list) for x in a["pii_types"]]
+                types.append(list(dict.fromkeys(listed)))
+            yield pd.DataFrame({"seq": pdf["seq"], "field": pdf["field"], "pii_found": pd.Series(found, index=pdf.index, dtype="object"), "pii_types": types})
 
     return texts.select("seq", "field", "text").mapInPandas(run, JUDGE_SCHEMA)
 
@@ -227,5 +244,5 @@ def judge_verdicts(judged: DataFrame) -> DataFrame:
         F.col("pii_found"),
         verdict("pii_detection", False, "HIGH", "alert",
                 F.concat(F.lit("LLM detected PII: "), F.array_join(F.col("pii_types"), ", "))),
-    ).otherwise(passing("pii_detection", "No PII detected"))
+    ).when(F.col("pii_found").isNull(), passing("pii_detection", "Not judged")).otherwise(passing("pii_detection", "No PII detected"))
     return judged.select("seq", "field", "pii_found", "pii_types", v.alias("pii"))

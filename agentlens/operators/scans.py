@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agentlens.functions import json as J
 from agentlens.functions.verdicts import VERDICT_TYPE, failed, four_decimals, passing, verdict
 from agentlens.operators import pii as P
 from agentlens.operators.drift import drift_failed
@@ -125,7 +126,7 @@ def scan_requests_verdicts(
             "seq", F.struct("guardrail_type", "passed", "severity", "action", "description").alias("_tool")
         )
         rows = rows.join(tools, "seq", "left")
-        params = F.from_json(F.col("tool_params"), "map<string,variant>")
+        params = F.from_json(J.object_text(F.col("tool_params")), "map<string,variant>")
         eligible = (F.col("route") == "exchange") & _nonempty(F.col("tool_name")) & F.coalesce(
             F.size(params) > 0, F.lit(False))
         rows = rows.withColumn("tool_verdict", F.when(eligible, F.col("_tool")))

@@ -49,7 +49,7 @@ def _token_count(attrs: Column, key: str) -> Column:
     text = J.field_text(attrs, key)
     return (
         F.when(J.kind(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
-        .when((J.kind(value) == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("long"))
+        .when((J.kind(value) == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("long"))
         .otherwise(F.lit(0))
     )
 

@@ -31,7 +31,7 @@ def _params_map(text: Column) -> Column:
 
     Repeated keys keep their last value, as a JSON object reader does.
     """
-    return F.from_json(text, "map<string,variant>")
+    return F.from_json(J.object_text(text), "map<string,variant>")
 
 
 def _type_fails(declared: Column, value: Column) -> Column:

@@ -105,7 +105,7 @@ def watchdog_state(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 
 
 def _two_decimals(value: Column) -> Column:
-    return value.cast("decimal(38,2)").cast("string")
+    return F.when(value.isNotNull(), F.format_string("%.2f", value))
 
 
 def _nth_signal(signals: DataFrame, kind: str, bucket_seconds: int) -> DataFrame:

@@ -13,6 +13,7 @@ from agentlens.operators import pii as P
 from agentlens.operators import scans as S
 from agentlens.operators import tools as T
 from agentlens.plans.common import load, read_back, table_location, write_table
+from agentlens.sources.tables import read_if_present
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +130,7 @@ def guardrail_scan(spark: SparkSession, data_dir: str, custom: Sequence[S.Custom
     spent_path = table_location(spark, data_dir, "guardrail_state/spent_canaries")
     base_path = table_location(spark, data_dir, "guardrail_state/baselines")
     state = S.ScanState(
-        spent=_read_if_present(spark, spent_path), baselines=_read_if_present(spark, base_path)
+        spent=read_if_present(spark, spent_path), baselines=read_if_present(spark, base_path)
     )
     requests = _requests(spark, data_dir)
     canaries = load(spark, data_dir, "canaries")
@@ -150,13 +151,6 @@ def guardrail_scan(spark: SparkSession, data_dir: str, custom: Sequence[S.Custom
     return read_back(spark, results_path, S.RESULT_COLUMNS)
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _merge_state(spark: SparkSession, path: str, new: DataFrame, old: DataFrame | None, key: list[str]) -> None:
     """Keep the earliest entry per key across runs; written to a fresh version, then swapped in."""
     rows = new if old is None else new.unionByName(old.select(*new.columns))

@@ -69,6 +69,6 @@ def span_export(spark: SparkSession, data_dir: str) -> DataFrame:
     table_path = path + "/envelopes"
     write_table(envelopes, table_path)
     stored = spark.read.parquet(table_path)
-    (stored.repartition("session_id").sortWithinPartitions("session_id", "envelope_no")
+    (stored.repartitionByRange("session_id", "envelope_no").sortWithinPartitions("session_id", "envelope_no")
      .select("body").write.mode("overwrite").text(path + "/lines"))
     return read_back(spark, table_path, ["session_id", "envelope_no", "span_count", "body"])

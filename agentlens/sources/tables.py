@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from agentlens.sources.schemas import SCHEMAS
@@ -23,16 +24,25 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
+    # A JSON object may repeat a key; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, source_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read a folder of Parquet files of one table as a file stream."""
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored table, None if nothing has been stored yet. Any other failure is raised, so state is never taken for lost."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in the file system that Spark resolves it to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -54,7 +64,7 @@ def storage_root(spark: SparkSession) -> str:
 
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so outputs of two inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+    return hashlib.sha1((data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)).encode("utf-8")).hexdigest()[:12]
 
 
 def output_path(spark: SparkSession, data_dir: str, table: str) -> str:

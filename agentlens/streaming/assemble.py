@@ -23,7 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from agentlens.operators import lifecycle as L
 from agentlens.sources.tables import read_table
-from agentlens.streaming.common import read_if_present, source_stream, stream_paths
+from agentlens.sources.tables import read_if_present
+from agentlens.streaming.common import source_stream, stream_paths
 
 DEFAULT_MAX_SPAN = dt.timedelta(hours=6)
 

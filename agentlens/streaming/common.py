@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.sources.schemas import SCHEMAS
-from agentlens.sources.tables import output_path, table_path
+from agentlens.sources.tables import is_folder, output_path, table_path
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -28,7 +28,7 @@ def source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigg
     """
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
 
@@ -54,13 +54,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def distinct_values(df: DataFrame, column: str) -> list:
     """Distinct values of a low-cardinality column (partition keys of one micro-batch)."""
     return [r[0] for r in df.select(column).distinct().collect()]

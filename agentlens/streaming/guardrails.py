@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from agentlens.operators import pii as P
 from agentlens.operators import scans as S
 from agentlens.sources.tables import read_table
-from agentlens.streaming.common import overwrite_partitions, read_if_present, run_foreach_batch, source_stream, stream_paths
+from agentlens.sources.tables import read_if_present
+from agentlens.streaming.common import overwrite_partitions, run_foreach_batch, source_stream, stream_paths
 
 
 def _version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
