@@ -1,160 +1,65 @@
-"""Span assembly as a stream: hold each start until its end arrives or it times out.
+"""Span assembly as a stream that no late record can escape.
 
-State is kept per span id with ``applyInPandasWithState`` and an event-time
-timeout at start + ``max_span``. A span is emitted once: when an end within
-``max_span`` of its start is known, or open when the watermark passes
-start + ``max_span``. An end later than that counts as absent. Ends seen
-before their start wait in state. Among records of the same micro-batch the
-lowest seq wins, as in the batch assembly.
-
-Event-time timers only move with new data, so spans still waiting when the
-input ends are emitted by ``flush_pending`` after the run.
+Each micro-batch stores the lowest-seq start and end it holds of every span,
+under its own batch id. The lowest of all batches decide a span, so the result is
+the same whatever the order in which records arrive, and a micro-batch costs
+no more than its own rows. A retried batch replaces its own file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from agentlens.operators import lifecycle as L
 from agentlens.sources.tables import read_table
-from agentlens.sources.tables import read_if_present
-from agentlens.streaming.common import source_stream, stream_paths
+from agentlens.streaming.common import run_foreach_batch, source_stream, stream_paths
 
 DEFAULT_MAX_SPAN = dt.timedelta(hours=6)
 
-_STATE_SCHEMA = (
-    "start_seq long, start_us long, trace_id string, parent_span_id string, session_id string, agent_id string, "
-    "name string, kind string, start_attrs string, end_seq long, end_us long, status string, error_message string, "
-    "end_attrs string, emitted boolean"
-)
-_OUT_SCHEMA = (
-    "span_id string, trace_id string, parent_span_id string, session_id string, agent_id string, name string, "
-    "kind string, start_us long, end_us long, status string, error_message string, start_attrs string, "
-    "end_attrs string"
-)
-_FIELDS = [f.split(" ")[0] for f in _STATE_SCHEMA.split(", ")]
-
-
-def _assembler(max_span_us: int):
-    """The per-span state function; self-contained so workers need only pandas."""
-    fields = list(_FIELDS)
-    out_columns = [c.split(" ")[0] for c in _OUT_SCHEMA.split(", ")]
-
-    def emit(span_id: str, cur: dict, ended: bool) -> pd.DataFrame:
-        row = {
-            "span_id": span_id, "trace_id": cur["trace_id"], "parent_span_id": cur["parent_span_id"],
-            "session_id": cur["session_id"], "agent_id": cur["agent_id"], "name": cur["name"], "kind": cur["kind"],
-            "start_us": cur["start_us"], "end_us": cur["end_us"] if ended else None,
-            "status": cur["status"] if ended else None, "error_message": cur["error_message"] if ended else None,
-            "start_attrs": cur["start_attrs"], "end_attrs": cur["end_attrs"] if ended else None,
-        }
-        return pd.DataFrame([row], columns=out_columns).astype({"start_us": "Int64", "end_us": "Int64"})
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (span_id,) = key
-        cur = dict(zip(fields, state.get)) if state.exists else dict.fromkeys(fields)
-        if state.hasTimedOut:
-            state.remove()
-            if cur["start_us"] is not None and not cur["emitted"]:
-                yield emit(span_id, cur, ended=False)
-            return
-        for pdf in batches:
-            for row in pdf.sort_values("seq").itertuples(index=False):
-                if row.record_type == "start" and (cur["start_seq"] is None or row.seq < cur["start_seq"]):
-                    cur.update(start_seq=row.seq, start_us=row.ts_us, trace_id=row.trace_id,
-                               parent_span_id=row.parent_span_id, session_id=row.session_id, agent_id=row.agent_id,
-                               name=row.name, kind=row.kind, start_attrs=row.attributes)
-                elif row.record_type == "end" and (cur["end_seq"] is None or row.seq < cur["end_seq"]):
-                    cur.update(end_seq=row.seq, end_us=row.ts_us, status=row.status, error_message=row.error_message,
-                               end_attrs=row.attributes)
-        if cur["start_us"] is not None:
-            ended = cur["end_us"] is not None and cur["end_us"] - cur["start_us"] <= max_span_us
-            if ended and not cur["emitted"]:
-                cur["emitted"] = True
-                yield emit(span_id, cur, ended=True)
-            deadline = cur["start_us"] + max_span_us
-        else:
-            deadline = cur["end_us"] + max_span_us
-        deadline_ms = int(deadline // 1000) + 1
-        if deadline_ms <= state.getCurrentWatermarkMs():
-            # Already past its deadline when first seen: decide now.
-            state.remove()
-            if cur["start_us"] is not None and not cur["emitted"]:
-                yield emit(span_id, cur, ended=False)
-            return
-        cur["emitted"] = bool(cur["emitted"])
-        state.update(tuple(cur[f] for f in fields))
-        state.setTimeoutTimestamp(deadline_ms)
-
-    return step
-
-
-def _finish(raw: DataFrame) -> DataFrame:
-    """Emitted state rows in the assembled-span layout."""
-    starts = raw.select("span_id", F.struct(
-        F.lit(None).cast("long").alias("seq"), F.timestamp_micros("start_us").alias("ts"), "trace_id",
-        "parent_span_id", "session_id", "agent_id", "name", "kind", F.col("start_attrs").alias("attributes"),
-    ).alias("s"), F.when(F.col("end_us").isNotNull(), F.struct(
-        F.lit(None).cast("long").alias("seq"), F.timestamp_micros("end_us").alias("ts"), "status", "error_message",
-        F.col("end_attrs").alias("attributes"),
-    )).alias("e"))
-    return L.assemble_joined(starts)
-
-
-def stream_span_assemble(spark: SparkSession, data_dir: str, max_span: dt.timedelta = DEFAULT_MAX_SPAN,
-                         watermark: str = "10 minutes", files_per_trigger: int = 1) -> str:
-    """Run the assembly stream over the lifecycle log, then flush spans still waiting."""
-    paths = stream_paths(spark, data_dir, "span_assemble")
-    max_span_us = int(max_span.total_seconds() * 1_000_000)
-    records = source_stream(spark, data_dir, "span_records", files_per_trigger).filter(
-        F.col("record_type").isin("start", "end") & F.col("span_id").isNotNull()
-    ).withColumn("ts_us", F.unix_micros("ts")).withWatermark("ts", watermark)
-    raw = records.select("span_id", "seq", "ts", "ts_us", "record_type", "trace_id", "parent_span_id", "session_id",
-                         "agent_id", "name", "kind", "status", "error_message", "attributes")
-    emitted = raw.groupBy("span_id").applyInPandasWithState(
-        _assembler(max_span_us), _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    query = (emitted.writeStream.format("parquet").option("path", paths["output"] + "/emitted")
-             .option("checkpointLocation", paths["checkpoint"]).trigger(availableNow=True).start())
-    query.awaitTermination()
-    flush_pending(spark, data_dir, paths["output"], max_span)
-    return paths["output"]
 
+def _first_records(records: DataFrame) -> DataFrame:
+    """``span_id, s, e``: the lowest-seq start and end of each span, either null if there is none."""
+    return L.first_starts(records).join(L.first_ends(records), "span_id", "full")
 
-def flush_pending(spark: SparkSession, data_dir: str, output: str, max_span: dt.timedelta = DEFAULT_MAX_SPAN) -> None:
-    """Emit, at the end of input, the spans the stream has not emitted yet.
 
-    They are the spans whose timeout lies beyond the last watermark; each is
-    assembled from the whole log with the same max-span rule. The flush is
-    rewritten on every run, so a span later emitted by the stream leaves it.
-    """
-    records = read_table(spark, data_dir, "span_records")
-    emitted = read_if_present(spark, output + "/emitted")
-    spans = bounded_assemble(records, max_span)
-    if emitted is not None:
-        spans = spans.join(emitted.select("span_id"), "span_id", "left_anti")
-    spans.write.mode("overwrite").parquet(output + "/flushed.next")
-    spark.read.parquet(output + "/flushed.next").write.mode("overwrite").parquet(output + "/flushed")
+def _bounded(firsts: DataFrame, max_span: dt.timedelta) -> DataFrame:
+    """The started spans of ``firsts``; an end more than ``max_span`` after its start becomes null."""
+    limit = int(max_span.total_seconds() * 1_000_000)
+    in_time = F.unix_micros(F.col("e.ts")) - F.unix_micros(F.col("s.ts")) <= limit
+    return firsts.where(F.col("s").isNotNull()).withColumn("e", F.when(in_time, F.col("e")))
+
+
+def stream_span_assemble(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> str:
+    """Take in the lifecycle records that have arrived; returns the folder that ``read_assembled`` reads."""
+    paths = stream_paths(spark, data_dir, "assembled_spans")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _first_records(batch).write.mode("overwrite").parquet(f"{paths['output']}/batch={batch_id}")
+
+    # An empty batch, so that the result can be read before any record has arrived.
+    store(read_table(spark, data_dir, "span_records").limit(0), -1)
+    run_foreach_batch(source_stream(spark, data_dir, "span_records", files_per_trigger), store, paths["checkpoint"])
+    return paths["output"]
 
 
 def bounded_assemble(records: DataFrame, max_span: dt.timedelta = DEFAULT_MAX_SPAN) -> DataFrame:
     """Batch assembly where an end more than ``max_span`` after its start counts as absent."""
-    starts, ends = L.first_starts(records), L.first_ends(records)
-    limit = int(max_span.total_seconds() * 1_000_000)
-    joined = starts.join(ends, "span_id", "left").withColumn(
-        "e", F.when(F.unix_micros(F.col("e.ts")) - F.unix_micros(F.col("s.ts")) <= limit, F.col("e"))
-    )
-    return L.assemble_joined(joined)
+    return L.assemble_joined(_bounded(_first_records(records), max_span))
+
 
+def read_assembled(spark: SparkSession, output: str, max_span: dt.timedelta = DEFAULT_MAX_SPAN, at_end: bool = True) -> DataFrame:
+    """One row per span from what the stream has stored.
 
-def read_assembled(spark: SparkSession, output: str) -> DataFrame:
-    emitted = _finish(spark.read.parquet(output + "/emitted"))
-    flushed = read_if_present(spark, output + "/flushed")
-    out = emitted if flushed is None else emitted.unionByName(flushed.select(*emitted.columns))
-    return out.select(*L.ASSEMBLED_COLUMNS)
+    With ``at_end`` false more records are expected, and a span without an end is
+    held back until the latest time seen passes its start by ``max_span``.
+    """
+    stored = spark.read.parquet(output)
+    firsts = stored.groupBy("span_id").agg(F.min_by("s", "s.seq").alias("s"), F.min_by("e", "e.seq").alias("e"))
+    spans = _bounded(firsts, max_span)
+    if not at_end:
+        latest = stored.agg(F.max(F.greatest("s.ts", "e.ts"))).first()[0]
+        spans = spans.where(F.col("e").isNotNull() | (F.col("s.ts") + max_span < F.lit(latest)))
+    return L.assemble_joined(spans).select(*L.ASSEMBLED_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -126,6 +127,29 @@ def _stage_interleaved(src_dir: str, table: str, parts: int) -> tuple[str, list[
     return folder, held
 
 
+def test_span_assembly_keeps_late_records(spark, fresh_storage):
+    """An end that arrives hours late, and a lower-seq end after a higher one, decide their spans."""
+    from agentlens.sources.schemas import SCHEMAS
+    from agentlens.streaming.assemble import read_assembled, stream_span_assemble
+
+    folder = tempfile.mkdtemp(prefix="agentlens-stream-")
+
+    def arrive(*records):
+        rows = [{"seq": seq, "ts": dt.datetime(2026, 12, 1, hour), "record_type": kind, "span_id": span, "status": status}
+                for seq, hour, kind, span, status in records]
+        full = [tuple(row.get(name) for name in SCHEMAS["span_records"].fieldNames()) for row in rows]
+        spark.createDataFrame(full, SCHEMAS["span_records"]).coalesce(1).write.mode("append").parquet(f"{folder}/span_records.parquet")
+        output = stream_span_assemble(spark, folder)
+        return [{r.span_id: (r.status, r.end_time and r.end_time.hour) for r in read_assembled(spark, output, at_end=end).collect()} for end in (False, True)]
+
+    held, whole = arrive((1, 1, "start", "a", None), (2, 6, "start", "b", None), (5, 6, "end", "b", "OK"), (6, 6, "start", "c", None))
+    assert held == {"b": ("OK", 6)} and whole == held | {"a": ("OK", None), "c": ("OK", None)}
+    held, _ = arrive((9, 12, "start", "d", None))
+    assert held == {"a": ("OK", None), "b": ("OK", 6)}
+    held, _ = arrive((3, 2, "end", "a", "ERROR"), (4, 7, "end", "b", "ERROR"))
+    assert held == {"a": ("ERROR", 2), "b": ("ERROR", 7)}
+
+
 @pytest.mark.parametrize("table", ["watchdog_log", "containment_log"])
 def test_order_dependent_streams_with_interleaved_files(spark, sf01, fresh_storage, table):
     folder, held = _stage_interleaved(sf01, table, 4)
