@@ -53,7 +53,12 @@ def components(links: DataFrame) -> DataFrame:
     return stars.unionAll(edges.select(F.col("u").alias("id"), F.col("u").alias("group")).distinct())
 
 
-def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def similar_groups(
+    buckets: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    sketches: DataFrame | None = None,
+    alike: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
     """Groups of items linked by ``verify`` among those that share a bucket.
 
     ``buckets(bucket, id)`` holds each distinct item once per bucket. First each
@@ -62,6 +67,9 @@ def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame])
     different groups are compared one by one, so no link between groups is lost.
     ``verify`` keeps the true links of the pairs ``(a, b)``. Items without links
     are left out of the result ``(id, group)``.
+
+    With ``sketches(id, sketch)``, the second step hands on only pairs for which
+    ``alike`` holds for the two sketches; it must hold for every true link.
     """
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     members = cut_lineage(buckets.join(shared.select("bucket", "hub"), "bucket"))
@@ -72,10 +80,16 @@ def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame])
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     # Pairs with the hub have been compared already.
     still = cut_lineage(labelled.join(mixed.select("bucket"), "bucket").join(shared.select("bucket", "hub"), "bucket").where("id > hub").drop("hub"))
+    apart = F.expr("a < b and la != lb")
+    if sketches is not None:
+        still = still.join(sketches, "id")
+        apart = apart & alike(F.col("sa"), F.col("sb"))
+    else:
+        still = still.withColumn("sketch", F.lit(None))
     pairs = (
-        still.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"))
-        .join(still.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb")), "bucket")
-        .where("a < b and la != lb").select("a", "b").distinct()
+        still.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("sa"))
+        .join(still.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("sb")), "bucket")
+        .where(apart).select("a", "b").distinct()
     )
     rest = cut_lineage(verify(pairs))
     if rest.isEmpty():

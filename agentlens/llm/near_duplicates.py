@@ -12,11 +12,12 @@ the work is in proportion to the text and not to text times coordinates.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.llm.groups import cut_lineage, similar_groups
@@ -27,6 +28,9 @@ THRESHOLD = 0.8
 #: 32 bands of 8 coordinates find a pair of similarity 0.8 with probability 0.997, one of 0.85 with 0.9999.
 BANDS, BAND_ROWS = 32, 8
 
+#: A Python worker remembers the strips of so many texts of up to so many characters while it compares pairs.
+REMEMBERED_TEXTS, REMEMBERED_CHARACTERS = 4096, 8192
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,17 +79,54 @@ def _weighted_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndar
     return _strips(*words_of(pc.utf8_lower(texts.cast(pa.large_string()))).runs(words, short=True))
 
 
+def _sorted_strips(text: str, words: int) -> np.ndarray:
+    """The strips of one text, which are distinct, in order."""
+    return np.sort(_weighted_shingles(pa.array([text]), words)[1])
+
+
+_remembered_strips = lru_cache(maxsize=REMEMBERED_TEXTS)(_sorted_strips)
+
+
+def _similarity(a: str, b: str, words: int) -> float:
+    x, y = ((_remembered_strips if len(text) <= REMEMBERED_CHARACTERS else _sorted_strips)(text, words) for text in (a, b))
+    both = np.sort(np.concatenate([x, y]))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / max(len(both) - shared, 1)
+
+
+def _sketches(darts: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate's dart: all first bits in 64-bit words, then all second ones."""
+    darts = np.pad(darts, ((0, 0), (0, -darts.shape[1] % 64)))
+    planes = [np.packbits((darts >> np.uint64(bit)) & np.uint64(1) > 0, axis=1).view(np.int64) for bit in (0, 1)]
+    return np.concatenate(planes, axis=1)
+
+
+def alike(a: Column, b: Column, threshold: float = THRESHOLD, coordinates: int = BANDS * BAND_ROWS) -> Column:
+    """False only where two sketches differ too much for a similarity of ``threshold``.
+
+    Differing darts agree in two bits by chance once in four times. The limit lies
+    five standard deviations above what a pair at the threshold shows, which one
+    such pair in a million exceeds.
+    """
+    expected = 0.75 * (1 - threshold)
+    limit = coordinates * expected + 5 * (coordinates * expected * (1 - expected)) ** 0.5
+    words = -(-coordinates // 64)
+    different = sum(F.bit_count(a[k].bitwiseXOR(b[k]).bitwiseOR(a[words + k].bitwiseXOR(b[words + k]))) for k in range(words))
+    return different <= limit
+
+
 def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """``doc_id, content, bands``: a hash of the weighted set and one hash per band; both null for a text without words."""
+    """``doc_id, content, bands, sketch``: a hash of the weighted set, null for a text without words, one hash per band, and a sketch."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
             text, strip = _weighted_shingles(batch.column("text"), shingle_words)
             count = len(batch)
             earliest = dart_signatures(text, strip, count, bands * band_rows)
-            flat = earliest.view(np.uint64).reshape(-1)
+            darts = mix(earliest.view(np.uint64))
+            sketches = _sketches(darts)
             starts = np.arange(count * bands) * band_rows
-            hashes = run_hashes(mix(flat), starts, starts + band_rows) + np.tile(np.arange(bands, dtype=np.uint64) * _STEP, count)
+            hashes = run_hashes(darts.reshape(-1), starts, starts + band_rows) + np.tile(np.arange(bands, dtype=np.uint64) * _STEP, count)
             content = np.zeros(count, dtype=np.uint64)
             np.add.at(content, text, mix(strip ^ _STEP))
             empty = np.bincount(text, minlength=count) == 0
@@ -94,11 +135,12 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bands:
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(content.view(np.int64), mask=empty),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, (count + 1) * bands, bands, dtype=np.int32)), pa.array(mix(hashes).view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * sketches.shape[1]), pa.array(sketches.reshape(-1))),
                 ],
-                names=["doc_id", "content", "bands"],
+                names=["doc_id", "content", "bands", "sketch"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, bands array<long>")
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, bands array<long>, sketch array<long>")
 
 
 def similarity(pairs: DataFrame, documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -110,14 +152,10 @@ def similarity(pairs: DataFrame, documents: DataFrame, shingle_words: int = SHIN
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One text is in many pairs, so its strips are worth keeping.
         for batch in groups(batches):
-            pair, strip = (np.concatenate(x) for x in zip(*(_weighted_shingles(batch.column(c), shingle_words) for c in ("text", "other"))))
-            order = np.lexsort((strip, pair))
-            pair, strip = pair[order], strip[order]
-            # Strips are distinct within a text, so equal neighbours are shared ones.
-            shared = np.bincount(pair[1:][(pair[1:] == pair[:-1]) & (strip[1:] == strip[:-1])], minlength=len(batch))
-            union = np.bincount(pair, minlength=len(batch)) - shared
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared / np.maximum(union, 1))], names=["a", "b", "similarity"])
+            found = [_similarity(a, b, shingle_words) for a, b in zip(batch.column("text").to_pylist(), batch.column("other").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
     return both.select("a", "b", "text", "other").mapInArrow(compare, "a long, b long, similarity double")
 
@@ -145,7 +183,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, s
     def verify(pairs: DataFrame) -> DataFrame:
         return similarity(pairs, documents, shingle_words).where(F.col("similarity") >= threshold)
 
-    grouped = similar_groups(buckets, verify)
+    sketches = originals.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
+    grouped = similar_groups(buckets, verify, sketches, lambda a, b: alike(a, b, threshold))
     named = first.join(grouped, F.col("first") == F.col("id"), "left").select("content", "first", F.coalesce("group", "first").alias("class"))
     return (
         signed.select("doc_id", "content").join(named, "content", "left")
