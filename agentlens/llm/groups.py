@@ -53,15 +53,24 @@ def components(links: DataFrame) -> DataFrame:
     return stars.unionAll(edges.select(F.col("u").alias("id"), F.col("u").alias("group")).distinct())
 
 
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """``bucket, id, hub`` of the buckets that hold more than one item; ``hub`` is the bucket's smallest id.
+
+    ``buckets(bucket, id)`` holds each distinct item once per bucket.
+    """
+    shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    return cut_lineage(buckets.join(shared.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
+
+
 def similar_groups(
-    buckets: DataFrame,
+    members: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
     sketches: DataFrame | None = None,
     alike: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Groups of items linked by ``verify`` among those that share a bucket.
 
-    ``buckets(bucket, id)`` holds each distinct item once per bucket. First each
+    ``members`` comes from ``shared_buckets``. First each
     item is held against the smallest id of each of its buckets, so a bucket of
     n copies costs n comparisons. Only pairs that share a bucket and still lie in
     different groups are compared one by one, so no link between groups is lost.
@@ -71,15 +80,13 @@ def similar_groups(
     With ``sketches(id, sketch)``, the second step hands on only pairs for which
     ``alike`` holds for the two sketches; it must hold for every true link.
     """
-    shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    members = cut_lineage(buckets.join(shared.select("bucket", "hub"), "bucket"))
     first = cut_lineage(verify(members.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()))
     groups = cut_lineage(components(first))
 
-    labelled = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("label"))
+    labelled = members.join(groups, "id", "left").select("bucket", "id", "hub", F.coalesce("group", "id").alias("label"))
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     # Pairs with the hub have been compared already.
-    still = cut_lineage(labelled.join(mixed.select("bucket"), "bucket").join(shared.select("bucket", "hub"), "bucket").where("id > hub").drop("hub"))
+    still = cut_lineage(labelled.where("id > hub").drop("hub").join(mixed.select("bucket"), "bucket"))
     apart = F.expr("a < b and la != lb")
     if sketches is not None:
         still = still.join(sketches, "id")
