@@ -62,23 +62,28 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return cut_lineage(buckets.join(shared.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
 
 
+def pairs_in_buckets(apart: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs ``(a, b)`` of ``apart(bucket, id, label)`` that share a bucket but no label and whose ``sketches(id, sketch)`` are ``alike``."""
+    known = apart.join(sketches, "id")
+    return (
+        known.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("sa"))
+        .join(known.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("sb")), "bucket")
+        .where(F.expr("a < b and la != lb") & alike(F.col("sa"), F.col("sb"))).select("a", "b").distinct()
+    )
+
+
 def similar_groups(
-    members: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
-    sketches: DataFrame | None = None,
-    alike: Callable[[Column, Column], Column] | None = None,
+    members: DataFrame, verify: Callable[[DataFrame], DataFrame], candidates: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Groups of items linked by ``verify`` among those that share a bucket.
 
     ``members`` comes from ``shared_buckets``. First each
     item is held against the smallest id of each of its buckets, so a bucket of
-    n copies costs n comparisons. Only pairs that share a bucket and still lie in
-    different groups are compared one by one, so no link between groups is lost.
+    n copies costs n comparisons. What then lies in buckets with more than one
+    group goes to ``candidates`` as ``(bucket, id, label)``; it returns the pairs
+    still to compare, and must not miss a true link between two labels.
     ``verify`` keeps the true links of the pairs ``(a, b)``. Items without links
     are left out of the result ``(id, group)``.
-
-    With ``sketches(id, sketch)``, the second step hands on only pairs for which
-    ``alike`` holds for the two sketches; it must hold for every true link.
     """
     first = cut_lineage(verify(members.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()))
     groups = cut_lineage(components(first))
@@ -87,18 +92,7 @@ def similar_groups(
     mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     # Pairs with the hub have been compared already.
     still = cut_lineage(labelled.where("id > hub").drop("hub").join(mixed.select("bucket"), "bucket"))
-    apart = F.expr("a < b and la != lb")
-    if sketches is not None:
-        still = still.join(sketches, "id")
-        apart = apart & alike(F.col("sa"), F.col("sb"))
-    else:
-        still = still.withColumn("sketch", F.lit(None))
-    pairs = (
-        still.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("sa"))
-        .join(still.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("sb")), "bucket")
-        .where(apart).select("a", "b").distinct()
-    )
-    rest = cut_lineage(verify(pairs))
+    rest = cut_lineage(verify(candidates(still)))
     if rest.isEmpty():
         return groups
     return components(groups.select(F.col("id").alias("a"), F.col("group").alias("b")).unionAll(rest.select("a", "b")))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm.groups import cut_lineage, shared_buckets, similar_groups
+from agentlens.llm.groups import cut_lineage, pairs_in_buckets, shared_buckets, similar_groups
 from agentlens.llm.texts import groups, mix, run_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -184,7 +184,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, s
         return similarity(pairs, documents, shingle_words).where(F.col("similarity") >= threshold)
 
     sketches = originals.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
-    grouped = similar_groups(shared_buckets(buckets), verify, sketches, lambda a, b: alike(a, b, threshold))
+    grouped = similar_groups(shared_buckets(buckets), verify, lambda apart: pairs_in_buckets(apart, sketches, lambda a, b: alike(a, b, threshold)))
     named = first.join(grouped, F.col("first") == F.col("id"), "left").select("content", "first", F.coalesce("group", "first").alias("class"))
     return (
         signed.select("doc_id", "content").join(named, "content", "left")

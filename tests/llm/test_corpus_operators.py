@@ -55,6 +55,17 @@ def test_repeated_lines(spark):
     assert got == {0: texts[0], 1: "\nown words", 2: "last", 3: None, 4: ""}
 
 
+def test_rare_runs_find_every_similar_pair(spark):
+    # Sets of made-up runs around one template, so that many pairs lie just above and just below the threshold.
+    chance = random.Random(5)
+    sets = {i: sorted({*range(chance.randint(8, 20)), *(chance.randint(100, 110) for _ in range(chance.randint(0, 5)))}) for i in range(80)}
+    runs = spark.createDataFrame(list(sets.items()), "id long, runs array<long>")
+    apart = spark.createDataFrame([(0, i, i) for i in sets], "bucket long, id long, label long")
+    found = {(r.a, r.b) for r in fuzzy_lines._pairs_by_rare_runs(apart, runs, 0.8).collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert similar and similar <= found
+
+
 def test_benchmark_leaks(spark):
     item = "A train travels 60 km in 2 hours and then another 60 km in 3 hours so how fast was it"
     texts = ["we ask. " + item + " thanks", item.replace("60", "85"), item.replace("60", "85", 1), "nothing of the kind", None, ""]
