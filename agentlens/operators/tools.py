@@ -34,12 +34,13 @@ def _params_map(text: Column) -> Column:
     return F.from_json(J.object_text(text), "map<string,variant>")
 
 
-def _type_fails(declared: Column, value: Column) -> Column:
+def _type_fails(declared: Column, value: Column, written: Column) -> Column:
+    """Whether a value misses its declared type; ``written`` is its text, which shows integers of any length."""
     k = J.kind(value)
     boolean = k == "BOOLEAN"
     return (
         F.when(declared == "string", k != "STRING")
-        .when(declared == "integer", ~(boolean | J.is_integer_value(value)))
+        .when(declared == "integer", ~(boolean | (J.is_number_value(value) & F.coalesce(written.rlike(r"^-?[0-9]+\z"), F.lit(False)))))
         .when(declared == "number", ~(boolean | J.is_number_value(value)))
         .when(declared == "boolean", ~boolean)
         .when(declared == "array", ~F.coalesce(k.startswith("ARRAY"), F.lit(False)))
@@ -71,6 +72,7 @@ def tool_validation(requests: DataFrame, schemas: DataFrame, bucket_seconds: int
     calls = _with_schema(tool_calls(requests), schemas, bucket_seconds)
     keys = F.array_distinct(F.json_object_keys(F.col("tool_params")))
     values = _params_map(F.col("tool_params"))
+    written = F.from_json("tool_params", "map<string,string>")
     missing = F.transform(
         F.filter(F.col("_schema.required"), lambda r: ~F.array_contains(keys, r)),
         lambda r: F.concat(F.lit("Missing required parameter: "), r),
@@ -81,7 +83,7 @@ def tool_validation(requests: DataFrame, schemas: DataFrame, bucket_seconds: int
 
     wrong = F.transform(
         F.filter(keys, lambda k: F.coalesce(
-            _type_fails(declared(k), F.try_element_at(values, k)),
+            _type_fails(declared(k), F.try_element_at(values, k), F.try_element_at(written, k)),
             F.lit(False))),
         lambda k: F.concat(F.lit("Parameter "), k, F.lit(" has wrong type: expected "), declared(k)),
     )

@@ -203,6 +203,14 @@ def test_tool_type_rules(spark):
     assert sorted(c.check_no for c in checks) == [1, 2]
 
 
+def test_integer_parameters_of_any_length(spark):
+    texts = ["7", "-7", "9" * 45, "12345678901234567890", "12345678901234567890.0", "5.0", "1e3", '"7"', "true", "null"]
+    rows = [{"seq": n, "ts": t(2), "agent_id": "a", "route": "exchange", "tool_name": "search",
+             "tool_params": f'{{"query":"q","limit":{text}}}'} for n, text in enumerate(texts)]
+    verdicts = {r.seq: r.passed for r in T.tool_validation(_requests(spark, rows), _scan_schemas(spark)).collect()}
+    assert [verdicts[n] for n in range(len(texts))] == [True] * 4 + [False] * 4 + [True, False]
+
+
 def _scan_schemas(spark):
     return spark.createDataFrame(
         [("search", t(1), ["query", "limit"], [("query", "string"), ("limit", "integer"), ("score", "number"),
