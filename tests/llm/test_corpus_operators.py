@@ -55,6 +55,15 @@ def test_repeated_lines(spark):
     assert got == {0: texts[0], 1: "\nown words", 2: "last", 3: None, 4: ""}
 
 
+def test_lines_that_differ_in_a_word_are_repeated(spark):
+    # Made-up notices, each in two years: of the five-character runs of a pair at least 0.8 are shared.
+    notices = [" ".join(f"{_prose(100 * k + word, 1)}{k}" for word in range(6)) for k in range(300)]
+    texts = [f"{notice} {year} {notice[::-1]}" for year in (2019, 2024) for notice in notices]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id for r in fuzzy_lines.remove_repeated_lines(rows).where("n_removed = 1").collect()}
+    assert got == set(range(300, 600))
+
+
 def test_rare_runs_find_every_similar_pair(spark):
     # Sets of made-up runs around one template, so that many pairs lie just above and just below the threshold.
     chance = random.Random(5)
