@@ -64,6 +64,14 @@ def test_lines_that_differ_in_a_word_are_repeated(spark):
     assert got == set(range(300, 600))
 
 
+def test_bands_find_lines_at_the_threshold(spark):
+    # Made-up lines of numbered characters: of 45 runs in a pair 36 are shared, a similarity of exactly 0.8.
+    char = lambda n: chr(0x4E00 + n)
+    pairs = [["".join(char(60 * k + n) for n in range(40)) + "".join(char(60 * k + 40 + 5 * side + n) for n in range(4 + side)) for side in (0, 1)] for k in range(300)]
+    lines = fuzzy_lines.line_table(spark.createDataFrame([(k, "\n".join(pair)) for k, pair in enumerate(pairs)], "doc_id long, text string"))
+    assert fuzzy_lines.line_groups(lines).count() >= 2 * 0.985 * len(pairs)
+
+
 def test_rare_runs_find_every_similar_pair(spark):
     # Sets of made-up runs around one template, so that many pairs lie just above and just below the threshold.
     chance = random.Random(5)
