@@ -1,8 +1,9 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 Four-letter runs are counted per language over all labelled texts. Each
-language gets an interpolated Kneser-Ney model; the models share sorted hash
-arrays, one per order, with a column of log-probabilities per language. A text
+language gets an interpolated Kneser-Ney model of all its counts; the models share sorted hash
+arrays, one per order, with a column of log-probabilities per language. Models too large
+for a task are worked out and looked up by joins on the run instead. A text
 gets the language with the lowest cross-entropy per letter, and is rejected
 where even that is far above what labelled texts of its length show.
 """
@@ -23,7 +24,7 @@ from agentlens.llm.groups import cut_lineage
 from agentlens.llm.texts import Table, groups
 
 ORDER = 4
-#: Runs kept over all languages, the most frequent first; this bounds the models that every task loads.
+#: Up to this many counts over all languages, every task loads the models; more are spread over the tasks by run.
 MAX_RUNS = 1_000_000
 UNKNOWN = "und"
 #: A rejected text costs at least so many times its language's mean cross-entropy.
@@ -96,18 +97,6 @@ def count_runs(labelled: DataFrame) -> DataFrame:
     return labelled.select("lang", "text").mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The rows with the largest counts, as many as fit ``limit`` in steps of a tenth in count."""
-    step = F.floor(F.log("n") * 10)
-    below, total = 0, 0
-    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > limit:
-            below = row["step"] + 1
-            break
-    return counts.where(step >= below)
-
-
 @dataclass
 class Models:
     """Log-probabilities of runs (``runs[m]`` for m + 1 symbols) and log back-off weights of their contexts."""
@@ -132,11 +121,9 @@ class Models:
         return out
 
 
-def fit(counts: DataFrame, max_runs: int = MAX_RUNS) -> Models | None:
-    """Kneser-Ney models from ``lang, run, n``; None if there are no counts."""
-    table = _most_frequent(counts, max_runs).toArrow()
-    if not len(table):
-        return None
+def fit(counts: DataFrame) -> Models:
+    """Kneser-Ney models from ``lang, run, n``, of which there must be some."""
+    table = counts.toArrow()
     langs = sorted(pc.unique(table["lang"]).to_pylist())
     lang = pc.index_in(table["lang"], pa.array(langs)).to_numpy().astype(np.int64)
     run, n = table["run"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(np.float64)
@@ -193,6 +180,66 @@ def cross_entropies(documents: DataFrame, models: Models) -> DataFrame:
     return documents.mapInArrow(predict, f"{schema}, letters long, lang_pred string, score double, entropy double")
 
 
+def _probabilities(counts: DataFrame, asked: DataFrame, langs: list[str]) -> DataFrame:
+    """``run, p`` of the runs ``asked(run)``: what ``fit`` gives them, one probability per language, by groupings and joins."""
+
+    def tail(order: int) -> Column:
+        return F.col("run").bitwiseAND((1 << (_BITS * order)) - 1) if order < ORDER else F.col("run")
+
+    def by_language(value: Column) -> Column:
+        return F.array(*(F.max(F.when(F.col("lang") == lang, value)) for lang in langs))
+
+    levels = {ORDER: counts}
+    for order in range(ORDER - 1, 0, -1):
+        levels[order] = levels[order + 1].groupBy("lang", tail(order).alias("run")).agg(F.count("*").alias("n"))
+    context = F.shiftrightunsigned("run", _BITS).alias("context")
+    lower = None
+    for order in range(1, ORDER + 1):
+        level = levels[order].select("lang", "run", "n", context)
+        mass = level.groupBy("lang", "context").agg(F.sum("n").alias("mass"), F.count("*").alias("kinds"))
+        weights = mass.groupBy("context").agg(by_language(_DISCOUNT * F.col("kinds") / F.col("mass")).alias("weight"))
+        own = level.join(mass, ["lang", "context"]).groupBy("run").agg(by_language((F.col("n") - _DISCOUNT) / F.col("mass")).alias("own"))
+        rows = asked.select(tail(order).alias("run")).distinct().select("run", context, tail(order - 1).alias("rest"))
+        rows = rows.join(weights, "context", "left").join(own, "run", "left")
+        if lower is None:
+            rows = rows.withColumn("lower", F.array(*[F.lit(1 / 0x10000)] * len(langs)))
+        else:
+            rows = rows.join(lower.select(F.col("run").alias("rest"), F.col("p").alias("lower")), "rest")
+        lower = cut_lineage(rows.select("run", F.array(*(
+            F.coalesce(F.col("own")[k], F.lit(0.0)) + F.coalesce(F.col("weight")[k], F.lit(1.0)) * F.col("lower")[k] for k in range(len(langs)))).alias("p")))
+    return lower
+
+
+def spread_cross_entropies(documents: DataFrame, counts: DataFrame) -> DataFrame:
+    """What ``cross_entropies`` gives with the models of ``counts``, for models of any size."""
+    langs = sorted(row["lang"] for row in counts.select("lang").distinct().collect())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in groups(batches):
+            text, run = _runs(batch.column("text"))
+            letters = np.bincount(text, minlength=len(batch))
+            order = np.lexsort((run, text))
+            text, run = text[order], run[order]
+            first = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (run[1:] != run[:-1]))) if len(text) else np.zeros(0, dtype=np.int64)
+            row = pa.array(text[first])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(row), batch.column("key").take(row), pa.array(letters[text[first]]), pa.array(run[first].view(np.int64)),
+                 pa.array(np.diff(np.append(first, len(text))))], names=["doc_id", "key", "letters", "run", "n"])
+
+    # A row is known by its id and text; equal rows add up to the same mean.
+    keyed = documents.withColumn("key", F.xxhash64("text"))
+    runs = keyed.select("doc_id", "key", "text").mapInArrow(count, "doc_id long, key long, letters long, run long, n long")
+    p = _probabilities(counts, runs.select("run").distinct(), langs)
+    means = F.array(*(-F.sum(F.col("n") * F.log(F.col("p")[k])) / F.sum("n") for k in range(len(langs))))
+    known = runs.join(p, "run").groupBy(F.col("doc_id").alias("id"), F.col("key").alias("same")).agg(F.max("letters").alias("letters"), means.alias("each"))
+    lowest = F.array_min("each")
+    odds = F.aggregate("each", F.lit(0.0), lambda total, x: total + F.exp((lowest - x) * F.least("letters", F.lit(20))))
+    return keyed.join(known, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("same")), "left").select(
+        *(f.name for f in documents.schema.fields if f.name != "text"), F.coalesce("letters", F.lit(0)).alias("letters"),
+        F.coalesce(F.get(F.array(*map(F.lit, langs)), (F.array_position("each", lowest) - 1).cast("int")), F.lit(UNKNOWN)).alias("lang_pred"),
+        F.coalesce(1 / odds, F.lit(0.0)).alias("score"), lowest.alias("entropy"))
+
+
 def identify_languages(documents: DataFrame, learn_from: Column, max_runs: int = MAX_RUNS) -> DataFrame:
     """One row ``doc_id, learned, lang_pred, score, rejected`` per document.
 
@@ -202,17 +249,19 @@ def identify_languages(documents: DataFrame, learn_from: Column, max_runs: int =
     cross-entropy lies further above its language's mean than twice the distance
     that one labelled text in a thousand exceeds (scaled by the square root of the
     length) and is at least ``FOREIGN`` times that mean. Without labelled texts every language is ``und``
-    and only texts that are null or have no letters are rejected. Repeated rows are
+    and only texts that are null or have no letters are rejected. ``max_runs`` bounds
+    what a task loads and does not change the result. Repeated rows are
     counted and returned as often as they occur; other columns are not read. An
     empty table gives an empty result.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                             F.col("lang").cast("string").alias("lang"), F.coalesce(learn_from, F.lit(False)).alias("learned"))
-    models = fit(count_runs(rows.where("learned and lang is not null and text is not null")), max_runs)
-    if models is None:
+    counts = cut_lineage(count_runs(rows.where("learned and lang is not null and text is not null")))
+    n_counts = counts.count()
+    if not n_counts:
         letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
         return rows.select("doc_id", "learned", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), (~letters).alias("rejected"))
-    scored = cut_lineage(cross_entropies(rows, models))
+    scored = cut_lineage(cross_entropies(rows, fit(counts)) if n_counts <= max_runs else spread_cross_entropies(rows, counts))
     labelled = scored.where("learned and lang = lang_pred and entropy is not null")
     means = labelled.groupBy("lang_pred").agg(F.avg("entropy").alias("mean"))
     distance = (F.col("entropy") - F.col("mean")) * F.sqrt("letters")

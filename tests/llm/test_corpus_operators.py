@@ -134,6 +134,20 @@ def test_languages_held_out(spark, sf01):
     assert got.where("lang = lang_pred").count() >= 0.98 * got.count()
 
 
+def test_large_language_models_keep_every_count(spark):
+    # Made-up languages, one with far fewer texts; a null id, a repeated row and texts without letters.
+    draw = random.Random(8)
+    speak = lambda parts: " ".join("".join(draw.choice(parts) for _ in range(3)) for _ in range(30))
+    rows = [(k, speak(["ka", "lo", "mi", "ter"]), "big") for k in range(60)] + [(k, speak(["że", "ść", "wy", "mi"]), "small") for k in range(60, 64)]
+    rows += [rows[0], (None, rows[61][1], "small"), (70, None, "big"), (71, "12 34", "big"), (72, "漢字 かな", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    whole, spread = (
+        sorted(language_id.identify_languages(documents, F.lit(True), **limit).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0)) for limit in ({}, {"max_runs": 20}))
+    assert [r.lang_pred for r in spread if r.doc_id and 60 <= r.doc_id < 64] == ["small"] * 4
+    assert [(r.doc_id, r.lang_pred, r.rejected) for r in spread] == [(r.doc_id, r.lang_pred, r.rejected) for r in whole]
+    assert [r.score for r in spread] == pytest.approx([r.score for r in whole], abs=1e-4)
+
+
 def test_vector_search(spark):
     values = np.random.default_rng(3).normal(0, 0.2, (300, 8)).round(1)
     rows = [(k, [float(x) for x in v]) for k, v in enumerate(values)] + [(300, None), (301, [float("nan")] * 8)]
