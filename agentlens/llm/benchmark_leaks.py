@@ -1,8 +1,8 @@
 """Benchmark items inside documents, also with changed numbers, names or units.
 
-Texts become templates: numbers, units after numbers and names inside sentences
-turn into typed placeholders. Windows of eight template words are joined on
-their hash. Matches of one item at one offset are put together, and the slots
+Texts become templates: numbers, units after numbers and capitalised words
+turn into typed placeholders, one for adjacent capitalised words. Windows of eight template words are joined on
+their hash. Matches of one item at one offset, and at offsets close to each other, are put together, and the slots
 are checked: a value of the item must always stand for the same value in the
 document. DataFrame functions only.
 """
@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from agentlens.llm.groups import once
 
 WINDOW_WORDS = 8
-#: So many windows of an item must match at one offset, or all that it has: 13 words in a row.
+#: So many windows of an item must match, or all that it has: 13 words in a row.
 LEAST_WINDOWS = 6
+#: A value of more or fewer words moves what follows it; windows whose offsets lie this close to a common one are added up.
+DRIFT = 4
 #: Up to this many benchmark windows are sent to every task; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
 UNITS = "km|m|cm|mm|kg|g|mg|t|l|ml|h|min|s|ms|km/h|mph|miles?|feet|ft|inch(?:es)?|pounds?|lbs?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|percent"
-_NAME = r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{L}'’-]*"
+#: Stands between the words of one name.
+_GLUE = "\u0004"
+_NAME = rf"(?<![\p{{L}}\p{{N}}'’-])\p{{Lu}}[\p{{L}}'’{_GLUE}-]*"
 _UNIT = rf"(?<=[0-9] )(?:{UNITS})(?![\p{{L}}\p{{N}}/])"
 _NUMBER = r"[\p{Sc}+-]?[0-9](?:[.,:/]?[0-9])*+%?"
 _MARKS = ".,;:!?\"()[]{}*_`'’“”«»¿¡"
@@ -35,6 +39,8 @@ def _words(text: Column) -> Column:
 def _templates(table: DataFrame, key: str) -> DataFrame:
     """``key``, the plain words and the template words, place by place."""
     flat = table.select(key, F.trim(F.regexp_replace("text", r"\s+", " ")).alias("text")).where("text != ''")
+    # A first word is capitalised whether it is a name or not, and what stands before it differs between item and document.
+    flat = flat.select(key, once(F.regexp_replace("text", rf"({_NAME}) (?=\p{{Lu}})", f"$1{_GLUE}")).alias("text"))
     slots = F.regexp_replace(F.regexp_replace(F.regexp_replace("text", _NAME, "\u0001"), _UNIT, "\u0002"), _NUMBER, "\u0003")
     both = once(F.struct(_words(F.col("text")).alias("plain"), _words(slots).alias("template")))
     return flat.select(key, both.alias("words")).select(key, "words.*")
@@ -54,9 +60,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row ``doc_id, item_id, n_windows, n_changed`` per document and benchmark item found in it.
 
     An item is found if at least ``LEAST_WINDOWS`` of its windows, or all of fewer,
-    match at one offset and every slot value of the item stands for one value of
+    match at offsets at most ``DRIFT`` from a common one and every slot value of the item stands for one value of
     the document throughout; ``n_changed`` counts the values that differ. An item of
-    fewer than ``WINDOW_WORDS`` words is one window. Null or blank texts match
+    fewer than ``WINDOW_WORDS`` template words is one window and must begin with its own first word. Null or blank texts match
     nothing, rows with a null id are left out, and repeated rows give one result.
     Only the id and text columns are read. With either table empty the result is empty.
     """
@@ -71,15 +77,32 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = F.explode(F.array(*map(F.lit, summary.sizes or [WINDOW_WORDS]))) if len(summary.sizes) > 1 else F.lit((summary.sizes or [WINDOW_WORDS])[0])
     texts = _templates(documents.where("doc_id is not null"), "doc_id")
     hits = _windows(texts, sizes).drop("size", "template").join(own, "window").select(
-        "doc_id", "item_id", "of", "at", (F.col("place") - F.col("at")).alias("offset"),
+        "doc_id", "item_id", "of", "at", "size", (F.col("place") - F.col("at")).alias("offset"),
         F.arrays_zip(F.col("asked"), F.slice("plain", F.col("place"), F.col("size")).alias("found")).alias("pairs"))
+
+    def at_edges(pair: Column, place: Column) -> Column:
+        """A name at either end of an item may have grown together with a capitalised word next to the item."""
+        edge = ((F.col("at") == 1) & (place == 0)) | ((F.col("at") == F.col("of")) & (place == F.col("size") - 1))
+        grown = edge & F.contains(pair["found"], F.lit(_GLUE))
+        held = grown & F.contains(F.concat(F.lit(_GLUE), pair["found"], F.lit(_GLUE)), F.concat(F.lit(_GLUE), pair["asked"], F.lit(_GLUE)))
+        return F.struct(pair["asked"].alias("asked"), F.when(held, pair["asked"]).otherwise(pair["found"]).alias("found"), (grown & ~held).alias("open"))
+
+    hits = hits.withColumn("pairs", once(F.transform("pairs", at_edges)))
+    hits = hits.where((F.col("size") == WINDOW_WORDS) | (F.col("pairs")[0]["asked"] == F.col("pairs")[0]["found"]))
     # An item has a bounded number of words, and so of pairs.
     runs = hits.groupBy("doc_id", "item_id", "offset").agg(
-        F.countDistinct("at").alias("n_windows"), F.max("of").alias("of"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    steady = F.size(F.array_distinct("pairs.asked")) == F.size("pairs")
-    changed = F.size(F.filter("pairs", lambda p: p["asked"] != p["found"]))
+        F.collect_set("at").alias("places"), F.max("of").alias("of"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+    # Each offset by itself, and with those around each common one.
+    near = F.transform(F.sequence(F.col("offset") - DRIFT, F.col("offset") + DRIFT), lambda middle: F.struct(F.lit(DRIFT).alias("drift"), middle.alias("middle")))
+    alone = F.array(F.struct(F.lit(0).alias("drift"), F.col("offset").alias("middle")))
+    joined = runs.withColumn("common", F.explode(F.concat(alone, near))).groupBy("doc_id", "item_id", "common").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n_windows"), F.max("of").alias("of"),
+        F.array_distinct(F.flatten(F.collect_list("pairs"))).alias("pairs"))
+    fixed = F.filter("pairs", lambda p: ~p["open"])
+    steady = F.size(F.array_distinct(F.transform(fixed, lambda p: p["asked"]))) == F.size(fixed)
+    changed = F.size(F.array_distinct(F.transform(F.filter("pairs", lambda p: p["asked"] != p["found"]), lambda p: p["asked"])))
     return (
-        runs.where((F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of"))) & steady)
+        joined.where((F.col("n_windows") >= F.least(F.lit(LEAST_WINDOWS), F.col("of"))) & steady)
         .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.min(changed).alias("n_changed"))
     )
 

@@ -94,6 +94,17 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks.find_leaks(rows, items.limit(0)).count() == 0
 
 
+def test_benchmark_leaks_behind_headings_and_with_longer_names(spark):
+    # Made-up questions.
+    short = "What is the largest planet that goes around our sun"
+    long = "A pilot flies from Paris to the coast and back again before noon so how far is it"
+    texts = ["Question\n" + short, short + " Answer Jupiter", long.replace("Paris", "New York"), long.replace("Paris", "Rio de Janeiro"), "What is the largest number"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, short), (2, long), (3, "What is Love")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.n_changed for r in benchmark_leaks.find_leaks(rows, items).collect()}
+    assert got == {(0, 1): 0, (1, 1): 0, (2, 2): 1, (3, 2): 1}
+
+
 def test_personal_data(spark):
     texts = ["mail a.b@c.de or 10.0.0.1, not 300.1.1.1", "card 4111 1111 1111 1111 call +1 (415) 555-2671", None, ""] + ["Contact: Dr. Anna Schmidt"] * 5
     got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
