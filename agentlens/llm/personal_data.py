@@ -91,7 +91,8 @@ def _known(kind: str, span: str) -> str:
 
 
 def _context(before: str) -> str:
-    return "y" if CUES.search(before) else "n"
+    # Most personal data stands without a cue, so its absence says nothing.
+    return "y" if CUES.search(before) else "-"
 
 
 def _candidates(text: str, taken: list[tuple[int, int]]) -> Iterator[dict]:
@@ -116,38 +117,41 @@ def train(counts: dict[str, int], rounds: int = 50) -> set[str]:
     """
     votes = {code: code.split("/")[1] for code in counts}
     likely = {code: 0.5 + (v.count("y") - v.count("n")) / 8 for code, v in votes.items()}
-    total = sum(counts.values())
     for _ in range(rounds):
-        share = sum(likely[c] * n for c, n in counts.items()) / max(total, 1)
-        trust: dict[tuple, float] = defaultdict(lambda: 1.0)
+        # How often a labeler's votes are right; all are taken to be no worse than chance, which tells yes from no.
+        right, cast = [1.0] * 3, [2.0] * 3
         for code, n in counts.items():
             for labeler, vote in enumerate(votes[code]):
-                trust[labeler, vote, True] += likely[code] * n
-                trust[labeler, vote, False] += (1 - likely[code]) * n
-        size = {(k, z): sum(trust[k, v, z] for v in "yn") for k in range(3) for z in (True, False)}
+                if vote != "-":
+                    right[labeler] += (likely[code] if vote == "y" else 1 - likely[code]) * n
+                    cast[labeler] += n
+        trust = [max(0.5, r / c) for r, c in zip(right, cast)]
         for code in counts:
-            yes, no = max(share, 1e-9), max(1 - share, 1e-9)
+            # Both answers start even: where most spans have one vote, their share can't be told from the votes.
+            yes = no = 1.0
             for labeler, vote in enumerate(votes[code]):
                 if vote != "-":
-                    yes *= trust[labeler, vote, True] / size[labeler, True]
-                    no *= trust[labeler, vote, False] / size[labeler, False]
+                    yes *= trust[labeler] if vote == "y" else 1 - trust[labeler]
+                    no *= 1 - trust[labeler] if vote == "y" else trust[labeler]
             likely[code] = yes / (yes + no)
-    # Naive Bayes over kind, surroundings and gazetteer entry, from the likelihoods as soft labels.
+    # Naive Bayes for each kind over surroundings, gazetteer entry, cue and strict form, from the likelihoods as soft labels.
     seen: dict[tuple, float] = defaultdict(lambda: 1.0)
-    features = {code: (code.split("/")[0], *code.split("/")[2], code.split("/")[3], votes[code][2]) for code in counts}
-    mass = {True: 1.0, False: 1.0}
+    mass: dict[tuple, float] = defaultdict(lambda: 1.0)
+    features = {code: (*code.split("/")[2], code.split("/")[3], votes[code][2], votes[code][0]) for code in counts}
+    kinds = {code: code.split("/")[0] for code in counts}
     for code, n in counts.items():
         for truth, weight in ((True, likely[code] * n), (False, (1 - likely[code]) * n)):
-            mass[truth] += weight
+            mass[kinds[code], truth] += weight
             for place, value in enumerate(features[code]):
-                seen[place, value, truth] += weight
+                seen[kinds[code], place, value, truth] += weight
     taken = set()
     for code in counts:
-        yes, no = mass[True], mass[False]
+        kind = kinds[code]
+        yes, no = mass[kind, True], mass[kind, False]
         for place, value in enumerate(features[code]):
-            yes, no = yes * seen[place, value, True] / (mass[True] + 2), no * seen[place, value, False] / (mass[False] + 2)
-        # A span that more labelers deny than support is never taken.
-        if yes > no and votes[code].count("y") > votes[code].count("n"):
+            yes *= seen[kind, place, value, True] / (mass[kind, True] + 2)
+            no *= seen[kind, place, value, False] / (mass[kind, False] + 2)
+        if yes > no:
             taken.add(code)
     return taken
 

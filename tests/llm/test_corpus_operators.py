@@ -112,6 +112,13 @@ def test_personal_data(spark):
     assert [tuple(s) for s in got[4].further] == [("person", 9, 25)]
 
 
+def test_personal_data_without_cue_words(spark):
+    # Made-up people and numbers among capitalised words that are no names; the second number is no valid one.
+    texts = ["it was 219-09-9999 then", "it was 000-09-9999 then", "we saw Anna Schmidt there", "we saw Green Table there"] * 5 + ["we saw Green Table there, then Old House"] * 20
+    got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r.further] for r in got[:20]] == [[("ssn", 7, 18)], [], [("person", 7, 19)], []] * 5
+
+
 def test_pieces_round_trip(documents, spark):
     vocabulary = Vocabulary.load(default_model())
     odd = spark.createDataFrame([(99, "  two  spaces\n\ttabs ▁ 日本語 😀 \u0000 end ")], "doc_id long, text string")
