@@ -15,7 +15,7 @@ from agentlens.llm.benchmark_leaks import without_leaks
 from agentlens.llm.fuzzy_lines import remove_repeated_lines
 from agentlens.llm.language_id import held_out, identify_languages
 from agentlens.llm.near_duplicates import keep_one_per_class
-from agentlens.llm.sampled_pieces import encode
+from agentlens.llm.sampled_pieces import decode, encode
 from agentlens.llm.vocabulary import Vocabulary, default_model
 from agentlens.sources.tables import storage_root
 
@@ -43,8 +43,10 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's sampled pieces."""
-    return encode(docs, Vocabulary.load(default_model()))
+    """Add each text's sampled pieces, and as ``lossless`` whether they decode to the text."""
+    vocabulary = Vocabulary.load(default_model())
+    back = decode(encode(docs, vocabulary), vocabulary)
+    return back.withColumn("lossless", F.col("text").eqNullSafe(F.col("decoded"))).drop("decoded")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from agentlens.llm import benchmark_leaks, fuzzy_lines, language_id, licenses, near_duplicates, personal_data
 from agentlens.llm import repeated_passages, sampled_pieces, token_counts, vector_search
 from agentlens.llm.vocabulary import Vocabulary, default_model
@@ -129,6 +130,11 @@ def test_pieces_round_trip(documents, spark):
     assert again == {r.doc_id: r.pieces for r in one}
 
 
+def test_last_pipeline_stage_checks_its_pieces(documents, spark):
+    rows = corpus_pipeline.to_pieces(spark, documents, "").collect()
+    assert len(rows) == 11 and all(r.lossless and (r.pieces is None) == (r.text is None) for r in rows)
+
+
 def test_token_counts_equal_the_tokenizer(documents):
     from tokenizers import Tokenizer, models
 
