@@ -152,6 +152,16 @@ def test_licenses(spark):
     assert got == {(0, "Apache-2.0"), (4, "MIT")}
 
 
+def test_best_template_names_the_license(spark):
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or later"
+    whole = dict(licenses.templates()[len(licenses.NOTICES):])
+    expected = ["GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "GPL-2.0", "MIT"]
+    texts = [gnu.format(*x) for x in (("General Public License", 2), ("General Public License", 3), ("Lesser General Public License", 2.1), ("Affero General Public License", 3))]
+    texts += ["some words " + whole[name] for name in expected[4:]]
+    got = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == list(enumerate(expected))
+
+
 def test_languages_held_out(spark, sf01):
     documents = spark.read.parquet(f"{sf01}/documents.parquet")
     got = language_id.identify_languages(documents, ~language_id.held_out()).where("not learned").join(documents.select("doc_id", "lang"), "doc_id")
