@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agentlens.llm.groups import cut_lineage
-from agentlens.llm.texts import Words, groups, mix, words_of
+from agentlens.llm.texts import Words, groups, joined, mix, words_of
 
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 19
@@ -85,23 +85,6 @@ def _extended(documents: DataFrame, window: int) -> DataFrame:
     return documents.mapInArrow(extend, "doc_id long, anchor long, window long, position int")
 
 
-def _joined(words: Words, kept: np.ndarray) -> pa.Array:
-    """The kept words of each text, joined by one space."""
-    text = np.repeat(np.arange(len(words.counts)), words.counts)[kept]
-    start, length = words.start[kept], (words.end - words.start)[kept]
-    last = np.ones(len(text), dtype=bool)
-    last[:-1] = text[1:] != text[:-1]
-    # Each word brings the separator after it, but for the last one of a text.
-    size = length + ~last
-    ends = np.cumsum(size)
-    source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - (ends - size), size)
-    out = words.data[np.minimum(source, len(words.data) - 1)] if len(source) else np.zeros(0, dtype=np.uint8)
-    out[(ends - 1)[~last]] = 0x20
-    offsets = np.zeros(len(words.counts) + 1, dtype=np.int32)
-    np.cumsum(np.bincount(text, weights=size, minlength=len(words.counts)).astype(np.int64), out=offsets[1:])
-    return pa.StringArray.from_buffers(len(words.counts), pa.py_buffer(offsets), pa.py_buffer(out))
-
-
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, position`` of every window of words that also starts in a document with a smaller id."""
     anchors = cut_lineage(_anchors(documents, window))
@@ -140,7 +123,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
             np.add.at(depth, start[fits], 1)
             np.add.at(depth, start[fits] + window, -1)
             kept = np.cumsum(depth[:-1]) == 0
-            texts = _joined(words, kept)
+            texts = joined(words, kept)
             removed = np.bincount(np.repeat(np.arange(len(batch)), words.counts), weights=~kept, minlength=len(batch)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(words.counts.astype(np.int64)), pa.array(removed), texts],
