@@ -35,10 +35,10 @@ _DISCOUNT = 0.75
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """Code point to symbol: a letter's low 16 bits, 0 for anything else."""
+    """Code point to symbol: a letter's low 16 bits, or 1 where these are 0; 0 for anything else."""
     table = np.zeros(0x110000, dtype=np.uint64)
     table[[c for c in range(0x110000) if chr(c).isalpha()]] = 1
-    return table * (np.arange(0x110000, dtype=np.uint64) & np.uint64(0xFFFF))
+    return table * np.maximum(np.arange(0x110000, dtype=np.uint64) & np.uint64(0xFFFF), np.uint64(1))
 
 
 def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

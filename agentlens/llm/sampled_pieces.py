@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ from agentlens.llm.lattice import Lattice
 from agentlens.llm.texts import groups, mix
 from agentlens.llm.vocabulary import Vocabulary, default_model
 
-#: Candidate pieces, over all chunks, that a Python worker remembers.
-REMEMBERED = 6_000_000
+#: Candidate pieces, over all chunks, that a Python worker remembers, at 16 bytes each.
+REMEMBERED = 3_000_000
+#: Chunks are taken into the lattice in groups of about this many characters, which bounds its arrays.
+GROUP_CHARACTERS = 1 << 18
 
 
 def _times(number: int) -> np.uint64:
@@ -40,9 +43,17 @@ class Shares:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         self.last: dict[str, int] = {}
-        self.first, self.share, self.piece, self.length = array("q"), array("d"), array("q"), array("q")
+        self.first, self.share, self.piece, self.length = array("q"), array("d"), array("i"), array("i")
 
     def add(self, chunks: list[str]) -> None:
+        """Remember new chunks, group by group."""
+        ends = np.cumsum([len(chunk) for chunk in chunks])
+        cuts = np.searchsorted(ends, np.arange(GROUP_CHARACTERS, ends[-1], GROUP_CHARACTERS)).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(chunks)]):
+            if start < end:
+                self._add(chunks[start:end])
+
+    def _add(self, chunks: list[str]) -> None:
         lattice = Lattice(self.vocabulary, chunks)
         mass = np.zeros(lattice.nodes)  # logarithms of the summed probabilities
         share = np.zeros(len(lattice.end))
@@ -60,14 +71,14 @@ class Shares:
             share[candidates] = part / np.repeat(total, each)
         self.last.update(zip(chunks, (lattice.last + len(self.first)).tolist()))
         self.first.frombytes((lattice.first[:-1] + len(self.share)).tobytes())
-        for old, new in ((self.share, share), (self.piece, lattice.piece), (self.length, lattice.length)):
+        for old, new in ((self.share, share), (self.piece, lattice.piece.astype(np.int32)), (self.length, lattice.length.astype(np.int32))):
             old.frombytes(new.tobytes())
 
 
 def _draw(shares: Shares, node: np.ndarray, size: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(pieces per chunk, all pieces in order) for chunks with these last nodes, lengths and seeds."""
     first, share = np.frombuffer(shares.first, np.int64), np.frombuffer(shares.share)
-    piece, length = np.frombuffer(shares.piece, np.int64), np.frombuffer(shares.length, np.int64)
+    piece, length = np.frombuffer(shares.piece, np.int32), np.frombuffer(shares.length, np.int32)
     at, left, counts, steps = np.arange(len(node)), size.copy(), np.zeros(len(node), dtype=np.int64), []
     while len(at):
         draw = (mix(seed[at] + _times(len(steps) + 1)) >> np.uint64(11)).astype(np.float64) * 2.0**-53
@@ -127,7 +138,7 @@ class Decoder:
         return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(bounds), pa.py_buffer(data[keep])).cast(pa.string())
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0, with_decoded: bool = False) -> DataFrame:
     """``documents`` with a column ``pieces``, a list of piece ids drawn from the unigram distribution.
 
     A text is segmented as if a space stood before it. White space and characters
@@ -135,12 +146,15 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataF
     the text. Equal ``doc_id``, text and seed give equal pieces; rows with a null
     id draw as one id. An empty text has no pieces and a null text null. An
     existing column ``pieces`` is replaced. An empty table gives an empty result.
+    ``with_decoded`` adds what ``decode`` gives for the pieces, in the same pass.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    added = ["pieces", "decoded"] if with_decoded else ["pieces"]
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares, chunks = Shares(shared.value), shared.value.chunk_pattern.findall
         byte_ids = np.array(shared.value.byte_ids, dtype=np.int32)
+        decoder = Decoder(shared.value) if with_decoded else None
         for batch in groups(batches):
             texts = batch.column("text").to_pylist()
             lists = [chunks(" " + text) if text else [] for text in texts]
@@ -158,15 +172,18 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, seed: int = 0) -> DataF
             owner, pieces = _spell_unknown(np.repeat(owner, each), pieces, byte_ids)
             offsets = np.zeros(len(texts) + 1, dtype=np.int32)
             np.cumsum(np.bincount(owner, minlength=len(texts)), out=offsets[1:])
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces), mask=pa.array([text is None for text in texts]))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), lists], names=[*others, "pieces"])
+            missing = np.array([text is None for text in texts], dtype=bool)
+            columns = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces), mask=pa.array(missing))]
+            if decoder:
+                columns.append(pc.if_else(pa.array(missing), None, decoder.decode(pieces, offsets)))
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in others), *columns], names=[*others, *added])
             if len(shares.share) > REMEMBERED:
                 shares = Shares(shared.value)
 
-    others = [name for name in documents.columns if name.lower() != "pieces"]
+    others = [name for name in documents.columns if name.lower() not in added]
     rows = documents.select(*(f"`{name}`" for name in others))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-    return rows.mapInArrow(sample, f"{schema}, pieces array<int>")
+    return rows.mapInArrow(sample, f"{schema}, pieces array<int>" + ", decoded string" * with_decoded)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -194,5 +211,5 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's sampled pieces, with a check that they decode to its text."""
     vocabulary = Vocabulary.load(default_model())
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    back = decode(encode(documents, vocabulary), vocabulary)
+    back = encode(documents, vocabulary, with_decoded=True)
     return back.select("doc_id", "pieces", F.col("text").eqNullSafe(F.col("decoded")).alias("lossless"))

@@ -126,8 +126,8 @@ def test_pieces_round_trip(documents, spark):
     rows = documents.select("doc_id", "text").unionAll(odd)
     one = sampled_pieces.decode(sampled_pieces.encode(rows, vocabulary), vocabulary).collect()
     assert all(r.text == r.decoded for r in one)
-    again = {r.doc_id: r.pieces for r in sampled_pieces.encode(rows.repartition(5), vocabulary).collect()}
-    assert again == {r.doc_id: r.pieces for r in one}
+    again = sampled_pieces.encode(rows.repartition(5), vocabulary, with_decoded=True).collect()
+    assert {r.doc_id: r[1:] for r in again} == {r.doc_id: r[1:] for r in one}
 
 
 def test_last_pipeline_stage_checks_its_pieces(documents, spark):
@@ -173,11 +173,13 @@ def test_large_language_models_keep_every_count(spark):
     draw = random.Random(8)
     speak = lambda parts: " ".join("".join(draw.choice(parts) for _ in range(3)) for _ in range(30))
     rows = [(k, speak(["ka", "lo", "mi", "ter"]), "big") for k in range(60)] + [(k, speak(["że", "ść", "wy", "mi"]), "small") for k in range(60, 64)]
-    rows += [rows[0], (None, rows[61][1], "small"), (70, None, "big"), (71, "12 34", "big"), (72, "漢字 かな", None)]
+    rows += [rows[0], (None, rows[61][1], "small"), (70, None, "big"), (71, "12 34", "big"), (72, "漢字 かな", None), (73, "\U00020000\U00020000", None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     whole, spread = (
         sorted(language_id.identify_languages(documents, F.lit(True), **limit).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0)) for limit in ({}, {"max_runs": 20}))
     assert [r.lang_pred for r in spread if r.doc_id and 60 <= r.doc_id < 64] == ["small"] * 4
+    # The last text has letters, though none that a language was learned from.
+    assert {r.doc_id: r.lang_pred == "und" for r in whole if r.doc_id and r.doc_id >= 70} == {70: True, 71: True, 72: False, 73: False}
     assert [(r.doc_id, r.lang_pred, r.rejected) for r in spread] == [(r.doc_id, r.lang_pred, r.rejected) for r in whole]
     assert [r.score for r in spread] == pytest.approx([r.score for r in whole], abs=1e-4)
 
