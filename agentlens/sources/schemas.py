@@ -91,8 +91,15 @@ CONTAINMENT_LOG = _struct(
     ("detection_time_ms", D), ("containment_time_ms", D), ("total_time_ms", D),
 )
 
+NETWORK_RANGES = _struct(("entry_id", L), ("listed_at", T), ("cidr", S), ("label", S))
+
+CONTAINER_EVENTS = StructType([StructField("seq", L, True), *BOUNDARY_EVENTS.fields])
+
 SCHEMAS: dict[str, StructType] = {
     "raw_spans": RAW_SPANS,
+    "nested_spans": RAW_SPANS,
+    "network_ranges": NETWORK_RANGES,
+    "container_events": CONTAINER_EVENTS,
     "span_posts": SPAN_POSTS,
     "span_records": SPAN_RECORDS,
     "callback_events": CALLBACK_EVENTS,

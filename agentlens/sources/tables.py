@@ -14,6 +14,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agentlens.sources.schemas import SCHEMAS
 
@@ -62,6 +63,23 @@ def storage_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/agentlens"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed and stored, so that what follows neither repeats its steps nor loses them with an executor.
+
+    Files go to the session's checkpoint folder, by default the setting
+    ``spark.checkpoint.dir``. On a cluster that must be shared storage.
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints")
+    # With new columns: what the optimizer concludes about the old ones would pile up in a loop.
+    return df.select(F.inline(F.array(F.struct("*")))).checkpoint()
+
+
 def dataset_tag(data_dir: str) -> str:
     """Short stable name for an input folder, so outputs of two inputs never mix."""
     return hashlib.sha1((data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)).encode("utf-8")).hexdigest()[:12]
