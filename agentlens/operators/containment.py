@@ -102,6 +102,34 @@ def containment_release(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SEC
     return release_outcomes(log, bucket_seconds).select("seq", "agent_id", "ts", "released", "prior_status")
 
 
+def containment_activity(log: DataFrame, spans: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """What each contained agent still did: its spans from the trigger to its next trigger or successful release.
+
+    Triggers and successful releases cut an agent's time into stretches. Each span
+    takes the latest cut at or before its start, carried forward over time buckets,
+    so a busy agent is spread over many tasks and no span is held against a range.
+    """
+    released = release_outcomes(log, bucket_seconds).where("released").select("agent_id", "ts", "seq", F.lit(False).alias("contains"))
+    cuts = log.where("entry_type = 'trigger'").select("agent_id", "ts", "seq", F.lit(True).alias("contains")).unionByName(released)
+    # The next cut is the last one on a clock that runs backwards.
+    backwards = cuts.select("*", (-F.unix_micros("ts")).alias("_t"), (-F.col("seq")).alias("_s"))
+    bucket = F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000))
+    ends = carry_last(backwards, ["agent_id"], ["_t", "_s"], bucket, F.col("ts"), "until", inclusive=False).where("contains")
+
+    # A cut comes before the spans that start with it.
+    events = cuts.select("agent_id", "ts", F.lit(0).alias("kind"), "seq", "contains", F.lit(None).cast("int").alias("threat_level")).unionByName(
+        spans.select("agent_id", F.col("start_time").alias("ts"), F.lit(1).alias("kind"), F.lit(0).cast("long").alias("seq"), F.lit(None).cast("boolean").alias("contains"), "threat_level"))
+    cut = F.when(F.col("kind") == 0, F.struct("seq", "contains"))
+    placed = carry_last(events, ["agent_id"], ["ts", "kind", "seq"], time_bucket(F.col("ts"), bucket_seconds), cut, "cut")
+    activity = placed.where("kind = 1 and cut.contains").groupBy(F.col("cut.seq").alias("seq")).agg(
+        F.count("*").alias("spans"), F.count_if(F.col("threat_level") >= 3).alias("high_threat_spans"),
+        F.min("ts").alias("first_span_at"), F.max("ts").alias("last_span_at"))
+    known = containment_event_ingest(log).select("seq", "action", "status")
+    return ends.join(known, "seq").join(activity, "seq", "left").select(
+        "seq", "agent_id", F.col("ts").alias("since"), "until", "action", "status", F.coalesce("spans", F.lit(0)).alias("spans"),
+        F.coalesce("high_threat_spans", F.lit(0)).alias("high_threat_spans"), "first_span_at", "last_span_at")
+
+
 def contained_agents(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                      releases: DataFrame | None = None) -> DataFrame:
     """Agents whose latest trigger has no successful release after it."""

@@ -115,6 +115,27 @@ def dedup_latest(spans: DataFrame) -> DataFrame:
     return spans.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+SPAN_TABLE_COLUMNS = [
+    "trace_id", "span_id", "start_time", "source", "sort_key", "parent_span_id", "framework", "agent_id", "session_id", "user_id",
+    "kind", "name", "end_time", "duration_ms", "status", "error_message", "attributes", "threat_level", "gen_ai_system",
+    "gen_ai_request_model", "gen_ai_usage_input_tokens", "gen_ai_usage_output_tokens", "created_at",
+]
+
+
+def latest_of_sources(records: DataFrame, posted: DataFrame) -> DataFrame:
+    """One row per span key from delivered records and posted spans: the latest one, of equal ones the record.
+
+    ``source`` tells which it is, ``record`` or ``post``. Within a source the greatest
+    batch and line, or post and place in the post, decides between equal times.
+    """
+    own = [c for c in SPAN_TABLE_COLUMNS if c != "source"]
+    ranked = [
+        df.select(*own, F.lit(source).alias("source"), F.lit(rank).alias("_rank"), F.col(a).cast("long").alias("_a"), F.col(b).cast("long").alias("_b"))
+        for df, source, rank, a, b in ((records, "record", 1, "batch_id", "line_no"), (posted, "post", 0, "post_id", "span_index"))]
+    w = Window.partitionBy(*SPAN_KEY).orderBy(*(F.col(c).desc_nulls_last() for c in ("created_at", "_rank", "_a", "_b")))
+    return ranked[0].unionByName(ranked[1]).withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*SPAN_TABLE_COLUMNS)
+
+
 def span_provider(spans: DataFrame) -> DataFrame:
     """Model provider, numeric kind code and export status of each span."""
     recorded = J.field_text(J.parse(F.col("attributes")), "gen_ai.system")

@@ -92,6 +92,11 @@ def contained_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.contained_agents(_containment_log(spark, data_dir))
 
 
+def containment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that containment holds: what each contained agent still did before its release."""
+    return K.containment_activity(_containment_log(spark, data_dir), load_spans(spark, data_dir))
+
+
 def timing_violations(spark: SparkSession, data_dir: str, budget_ms: float = R.TIME_BUDGET_MS) -> DataFrame:
     return K.timing_violations(kill_switch_events(spark, data_dir), budget_ms)
 

@@ -6,6 +6,8 @@ independent statement of the bucketed prefix scans the jobs use.
 
 from __future__ import annotations
 
+from agentlens.plans.spans_sql import DEDUP_LATEST_SQL
+
 WATCHDOG_CTE = """
 WITH log AS (
   SELECT seq, ts AT TIME ZONE 'UTC' AS ts, agent_id, event_type, session_id, container_id, value FROM watchdog_log),
@@ -125,6 +127,20 @@ CONTAINED_AGENTS_SQL = CONTAINMENT_CTE + """
 SELECT agent_id, trigger_seq, since, reason, threat_score, action, event_id, status, total_time_ms FROM contained
 """
 
+CONTAINMENT_ACTIVITY_SQL = CONTAINMENT_CTE + f""",
+cuts AS (
+  SELECT agent_id, ts, seq, true AS contains FROM log WHERE entry_type = 'trigger'
+  UNION ALL SELECT agent_id, ts, seq, false FROM outcomes WHERE released),
+stretches AS (SELECT *, lead(ts) OVER (PARTITION BY agent_id ORDER BY ts, seq) AS until FROM cuts),
+spans AS ({DEDUP_LATEST_SQL})
+SELECT c.seq, c.agent_id, c.ts AS since, c.until, any_value(e.action) AS action, any_value(e.status) AS status,
+       count(s.start_time) AS spans, count(*) FILTER (s.threat_level >= 3) AS high_threat_spans,
+       min(s.start_time) AS first_span_at, max(s.start_time) AS last_span_at
+FROM stretches c JOIN events e USING (seq)
+LEFT JOIN spans s ON s.agent_id = c.agent_id AND s.start_time >= c.ts AND (c.until IS NULL OR s.start_time < c.until)
+WHERE c.contains GROUP BY c.seq, c.agent_id, c.ts, c.until
+"""
+
 TIMING_VIOLATIONS_SQL = CONTAINMENT_CTE + """
 SELECT seq, event_id, 500.0::DOUBLE AS budget_ms, total_time_ms AS actual_ms, total_time_ms - 500.0 AS exceeded_by_ms,
        created_at

@@ -13,7 +13,7 @@ from agentlens.operators import pii as P
 from agentlens.operators import scans as S
 from agentlens.operators import tools as T
 from agentlens.plans.common import load, read_back, table_location, write_table
-from agentlens.sources.tables import read_if_present
+from agentlens.sources.versions import read_whole, replace_whole
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def guardrail_scan(spark: SparkSession, data_dir: str, custom: Sequence[S.Custom
     spent_path = table_location(spark, data_dir, "guardrail_state/spent_canaries")
     base_path = table_location(spark, data_dir, "guardrail_state/baselines")
     state = S.ScanState(
-        spent=read_if_present(spark, spent_path), baselines=read_if_present(spark, base_path)
+        spent=read_whole(spark, spent_path), baselines=read_whole(spark, base_path)
     )
     requests = _requests(spark, data_dir)
     canaries = load(spark, data_dir, "canaries")
@@ -152,14 +152,11 @@ def guardrail_scan(spark: SparkSession, data_dir: str, custom: Sequence[S.Custom
 
 
 def _merge_state(spark: SparkSession, path: str, new: DataFrame, old: DataFrame | None, key: list[str]) -> None:
-    """Keep the earliest entry per key across runs; written to a fresh version, then swapped in."""
+    """Keep the earliest entry per key across runs; a run that dies leaves the state as it was."""
     rows = new if old is None else new.unionByName(old.select(*new.columns))
     order = F.struct("ts", "seq")
     merged = rows.groupBy(*key).agg(F.min_by(F.struct(*[c for c in new.columns if c not in key]), order).alias("s"))
-    staged = merged.select(*key, "s.*")
-    tmp = path + ".next"
-    write_table(staged, tmp)
-    write_table(spark.read.parquet(tmp), path)
+    replace_whole(spark, path, merged.select(*key, "s.*"))
 
 
 def drift_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

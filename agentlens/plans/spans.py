@@ -8,13 +8,17 @@ table write it under the storage root and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.functions.time import DEFAULT_AS_OF, epoch_micros, month_of, to_datetime
+from agentlens.functions.time import DEFAULT_AS_OF, epoch_micros, epoch_seconds_to_ts, month_of, to_datetime
 from agentlens.operators import rollups, spans as span_ops, traces
+from agentlens.operators.lifecycle import posted_spans, validate_posts
 from agentlens.plans.common import load, load_spans, read_back, table_location, write_table
+from agentlens.sources.tables import checkpointed
+from agentlens.sources.versions import parts_in_use, read_parts, replace_parts
 
 STORED_SPAN_COLUMNS = [
     "trace_id", "span_id", "start_time", "sort_key", "parent_span_id", "framework", "agent_id", "session_id",
@@ -49,6 +53,41 @@ def observations_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, path, STORED_SPAN_COLUMNS)
 
 
+def span_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one span table from delivered records and accepted posts, so that span queries also see posted spans.
+
+    The table is stored by month of the start time. A checksum of what arrived for
+    a month is kept with it, and a run only rebuilds months whose checksum has
+    changed, so that new input leaves the files of all other months untouched.
+    ``stored_spans`` reads the table.
+    """
+    epoch = F.timestamp_micros(F.lit(0))
+    posted = checkpointed(posted_spans(validate_posts(load(spark, data_dir, "span_posts"))).withColumn("month", month_of(F.col("start_time"))))
+    arrived = load(spark, data_dir, "raw_spans").select(
+        month_of(F.coalesce(epoch_seconds_to_ts(F.col("start_time")), epoch)).alias("month"), F.xxhash64("batch_id", "line_no", "received_at", "span_id").alias("h")
+    ).unionByName(posted.select("month", F.xxhash64("post_id", "span_index", "created_at", "span_id").alias("h")))
+    sums = {row["month"]: f"{row['n']}:{row['h']}" for row in arrived.groupBy("month").agg(F.count("*").alias("n"), F.expr("bit_xor(h)").alias("h")).collect()}
+
+    path = table_location(spark, data_dir, "spans")
+    stored = {part: held["note"] for part, held in parts_in_use(spark, path)["parts"].items()}
+    changed = sorted(month for month, total in sums.items() if stored.get(month) != total)
+    # Bounds reach the scan of the records. The first month also holds records without a time.
+    bounds = {}
+    if changed and changed[0] > "1970-01" and changed[-1] < "9999":
+        bounds = {"start_from": f"{changed[0]}-01", "start_to": to_datetime(f"{changed[-1]}-01") + dt.timedelta(days=31)}
+    merged = span_ops.latest_of_sources(load_spans(spark, data_dir, **bounds), posted).withColumn("month", month_of(F.col("start_time")))
+    replace_parts(spark, path, merged.where(F.col("month").isin(changed)), "month", changed, sums, ["trace_id", "span_id", "start_time"], whole_table=True)
+    return stored_spans(spark, data_dir)
+
+
+def stored_spans(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
+    """The table that ``span_table_build`` stored last, or some of its months, for all operators on spans."""
+    stored = read_parts(spark, table_location(spark, data_dir, "spans"), months)
+    if stored is None:
+        raise ValueError("no span table is stored yet; run span_table_build first")
+    return stored.select(*span_ops.SPAN_TABLE_COLUMNS)
+
+
 def span_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_ops.span_provider(load_spans(spark, data_dir))
 

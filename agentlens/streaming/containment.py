@@ -25,10 +25,8 @@ from agentlens.functions.time import floor_to
 
 from agentlens.operators import containment as K
 from agentlens.operators import watchdog as W
-from agentlens.sources.tables import read_if_present
-from agentlens.streaming.common import (
-    distinct_values, live_rows, overwrite_partitions, run_foreach_batch, source_stream, stream_paths,
-)
+from agentlens.sources.versions import read_parts, read_whole, replace_parts, replace_whole
+from agentlens.streaming.common import distinct_values, overwrite_partitions, run_foreach_batch, source_stream, stream_paths
 
 DEFAULT_BUCKETS = 64
 
@@ -56,19 +54,13 @@ def _in_tail(time_col: str, seq_col: str) -> Column:
 
 def _replace_tails(spark: SparkSession, path: str, fresh: DataFrame, starts: DataFrame, touched: list[int],
                    time_col: str, seq_col: str, buckets: int) -> None:
-    """Rewrite the touched buckets of ``path``: old rows outside the recomputed tails, plus ``fresh``."""
-    parts = [fresh.transform(lambda d: _bucketed(d, buckets)).withColumn("_live", F.lit(True))]
-    old = read_if_present(spark, path)
+    """Replace the touched buckets of ``path`` by old rows outside the recomputed tails, plus ``fresh``."""
+    rows = _bucketed(fresh, buckets)
+    old = read_parts(spark, path, touched)
     if old is not None:
-        live = live_rows(old.filter(F.col("_bucket").isin(touched)))
-        kept = live.join(starts, "agent_id", "left").filter(~_in_tail(time_col, seq_col)).drop("_start", "_touched")
-        parts.append(kept.withColumn("_live", F.lit(True)))
-    markers = spark.createDataFrame([(b,) for b in touched], "_bucket int").withColumn("_live", F.lit(False))
-    table = parts[0]
-    for part in parts[1:] + [markers]:
-        table = table.unionByName(part, allowMissingColumns=True)
-    table.write.mode("overwrite").partitionBy("_bucket").parquet(path + ".next")
-    overwrite_partitions(spark.read.parquet(path + ".next"), path, ["_bucket"])
+        kept = old.join(starts, "agent_id", "left").filter(~_in_tail(time_col, seq_col)).drop("_start", "_touched")
+        rows = rows.unionByName(kept)
+    replace_parts(spark, path, rows, "_bucket", touched)
 
 
 def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits = W.DEFAULT_LIMITS,
@@ -111,25 +103,23 @@ def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits
             _replace_tails(spark, periods_path, W.tracking_periods(tail), starts, touched, "start_time", "track_seq",
                            buckets)
             starts.unpersist()
-        previous = read_if_present(spark, clock_path)
+        previous = read_whole(spark, clock_path)
         clocks = batch.agg(F.max("ts").alias("clock"))
         if previous is not None:
             clocks = clocks.unionByName(previous.select("clock"))
         clock = clocks.agg(F.max("clock").alias("clock"))
-        clock.write.mode("overwrite").parquet(clock_path + ".next")
-        spark.read.parquet(clock_path + ".next").write.mode("overwrite").parquet(clock_path)
-        stored = read_if_present(spark, periods_path)
+        replace_whole(spark, clock_path, clock)
+        stored = read_parts(spark, periods_path)
         if stored is None:
             return
-        timed = live_rows(stored).drop("_bucket").crossJoin(spark.read.parquet(clock_path))
+        timed = stored.drop("_bucket").crossJoin(read_whole(spark, clock_path))
         due = W.watchdog_duration(None, limits.max_duration_sec, F.col("clock"), periods=timed)
         decisions = due.select(
             "seq", F.lit("duration").alias("trigger_type"), "agent_id", "ts", "session_id", "container_id",
             "threat_score", "reason", W.containment_action(F.col("threat_score")).alias("action"),
             W.containment_event_id(F.col("ts"), F.col("agent_id")).alias("event_id"), F.lit("pending").alias("status"),
         )
-        decisions.write.mode("overwrite").parquet(duration_path + ".next")
-        spark.read.parquet(duration_path + ".next").write.mode("overwrite").parquet(duration_path)
+        replace_whole(spark, duration_path, decisions)
 
     run_foreach_batch(source_stream(spark, data_dir, "watchdog_log", files_per_trigger), on_batch,
                       paths["checkpoint"], available_now)
@@ -139,8 +129,8 @@ def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits
 def read_watchdog(spark: SparkSession, path: str) -> DataFrame:
     cols = ["seq", "trigger_type", "agent_id", "ts", "session_id", "container_id", "threat_score", "reason", "action",
             "event_id", "status"]
-    signals = live_rows(spark.read.parquet(path + "/signal_triggers").drop("_bucket")).select(*cols)
-    duration = read_if_present(spark, path + "/duration_triggers")
+    signals = read_parts(spark, path + "/signal_triggers").select(*cols)
+    duration = read_whole(spark, path + "/duration_triggers")
     return signals if duration is None else signals.unionByName(duration.select(*cols))
 
 
@@ -202,4 +192,4 @@ def stream_containment(spark: SparkSession, data_dir: str, available_now: bool =
 def read_contained(spark: SparkSession, path: str) -> DataFrame:
     cols = ["agent_id", "trigger_seq", "since", "reason", "threat_score", "action", "event_id", "status",
             "total_time_ms"]
-    return live_rows(spark.read.parquet(path + "/contained_agents").drop("_bucket")).select(*cols)
+    return read_parts(spark, path + "/contained_agents").select(*cols)

@@ -1,11 +1,11 @@
 """Guardrail scans as a stream, with spent canaries and drift baselines carried
 across micro-batches and restarts.
 
-Requests arrive in (ts, seq) order. Batch ``n`` reads the state written by
-batch ``n - 1`` (spent tokens and each agent's baseline length), runs the
-batch scan against it, writes its verdicts under its batch id and writes the
-updated state as version ``n``. A retried batch reads the same state and
-overwrites its own outputs, so each verdict is written once.
+Requests arrive in (ts, seq) order. A batch reads the state so far (spent tokens
+and each agent's baseline length), runs the batch scan against it, writes its
+verdicts under its batch id and replaces the state. Entries keep the place in the
+scan order that made them, so a retried batch comes to the same verdicts whether
+its first try had stored its state or not, and overwrites its own outputs.
 """
 
 from __future__ import annotations
@@ -17,19 +17,10 @@ from pyspark.sql import functions as F
 from agentlens.operators import pii as P
 from agentlens.operators import scans as S
 from agentlens.sources.tables import read_table
-from agentlens.sources.tables import read_if_present
+from agentlens.sources.versions import read_whole, replace_whole
 from agentlens.streaming.common import overwrite_partitions, run_foreach_batch, source_stream, stream_paths
 
 
-def _version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if batch_id <= 0:
-        return None
-    df = read_if_present(spark, path)
-    if df is None:
-        return None
-    return df.filter(F.col("_batch") == batch_id - 1).drop("_batch")
-
-
 def _merge(new: DataFrame, old: DataFrame | None, key: str) -> DataFrame:
     rows = new if old is None else new.unionByName(old.select(*new.columns))
     rest = [c for c in new.columns if c != key]
@@ -45,7 +36,7 @@ def stream_guardrails(spark: SparkSession, data_dir: str, available_now: bool =
     schemas = read_table(spark, data_dir, "tool_schemas")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = S.ScanState(spent=_version(spark, spent_path, batch_id), baselines=_version(spark, base_path, batch_id))
+        state = S.ScanState(spent=read_whole(spark, spent_path), baselines=read_whole(spark, base_path))
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         leaks = P.canary_leaks(P.scanned_texts(batch), canaries, state.spent).persist()
         verdicts = S.scan_requests_verdicts(batch, canaries, schemas, (), state, leaks=leaks).persist()
@@ -55,10 +46,8 @@ def stream_guardrails(spark: SparkSession, data_dir: str, available_now: bool =
                                 & F.col("agent_id").isNotNull() & (F.col("agent_id") != ""))
         bases = clean.join(batch.select("seq", "output_text"), "seq").select(
             "agent_id", "ts", "seq", F.length(F.coalesce(F.col("output_text"), F.lit(""))).alias("length"))
-        overwrite_partitions(_merge(spent, state.spent, "token").withColumn("_batch", F.lit(batch_id)), spent_path,
-                             ["_batch"])
-        overwrite_partitions(_merge(bases, state.baselines, "agent_id").withColumn("_batch", F.lit(batch_id)),
-                             base_path, ["_batch"])
+        replace_whole(spark, spent_path, _merge(spent, state.spent, "token"))
+        replace_whole(spark, base_path, _merge(bases, state.baselines, "agent_id"))
         verdicts.unpersist()
         leaks.unpersist()
         batch.unpersist()
