@@ -55,11 +55,12 @@ def dispatch(events: DataFrame, handlers: Sequence[tuple[str, Handler]]) -> list
 
 
 def with_deliveries(events: DataFrame, report: Sequence[Delivery]) -> DataFrame:
-    """Events with the handlers that took them and those that failed."""
+    """Events with the handlers that took them, those that failed, and what each failure said."""
     ok = [d.handler for d in report if d.ok]
     failed = [d.handler for d in report if not d.ok]
     return events.select(
         *EVENT_COLUMNS,
         F.array(*[F.lit(h) for h in ok]).cast("array<string>").alias("delivered_to"),
         F.array(*[F.lit(h) for h in failed]).cast("array<string>").alias("failed_handlers"),
+        F.array(*[F.lit(d.error) for d in report if not d.ok]).cast("array<string>").alias("errors"),
     )

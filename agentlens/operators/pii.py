@@ -197,7 +197,9 @@ JUDGE_SCHEMA = "seq bigint, field string, pii_found boolean, pii_types array<str
 def _judged(judge: JudgeFn, pieces: pd.Series) -> list[dict | None]:
     """The judge's answer per piece; None where it fails or gives no JSON object."""
     try:
-        answers = judge(pieces)
+        answers = list(judge(pieces))
+        if len(answers) != len(pieces):
+            raise ValueError("the judge must give one answer for each text")
     except Exception:
         if len(pieces) == 1:
             return [None]

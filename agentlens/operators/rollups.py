@@ -9,13 +9,13 @@ per map task.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from agentlens.functions.time import DEFAULT_AS_OF, floor_to, shifted
+from agentlens.functions.time import DEFAULT_AS_OF, MICROS, floor_to, shifted
 from agentlens.operators.ordered import running_count
-from agentlens.operators.sketches import DEFAULT_K, approx_distinct
 
 
 def _is_error():
@@ -73,23 +73,40 @@ def framework_daily(spans: DataFrame) -> DataFrame:
     return _llm_daily(spans, F.count_distinct(F.col("session_id")))
 
 
-def framework_daily_approx(spans: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """As ``framework_daily`` with distinct sessions from a k-minimum-values sketch.
+#: Sketches keep 2**16 hashes: counts are exact up to that many sessions and within 2 % beyond.
+SKETCH_SIZE = 16
 
-    The sketch keeps at most ``k`` hashes per (framework, day), so long
-    histories and busy days cost bounded memory; counts up to ``k`` are exact
-    and the estimate does not depend on row order or partitioning.
+
+def _distinct(sketches: Column) -> Column:
+    # A union always cuts its sketches to the same hashes, in whatever order the rows came.
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, SKETCH_SIZE))
+
+
+def session_sketches(spans: DataFrame) -> DataFrame:
+    """``framework, day, sessions``: per framework and UTC day with model calls, a mergeable sketch of the sessions."""
+    llm = spans.filter(F.col("kind") == "llm")
+    # Sketches skip empty texts, but an empty session id counts as one.
+    session = F.concat(F.lit("s"), F.col("session_id"))
+    return llm.groupBy("framework", floor_to(F.col("start_time"), "day").alias("day")).agg(F.theta_sketch_agg(session, SKETCH_SIZE).alias("sessions"))
+
+
+def active_sessions(sketches: DataFrame, spans_days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Distinct sessions of each framework and day, over that day and over as many days up to it as asked for.
+
+    Works on ``session_sketches`` alone. A session that is active on several days counts once.
     """
-    llm = spans.filter(F.col("kind") == "llm").withColumn("day", floor_to(F.col("start_time"), "day"))
-    sessions = approx_distinct(llm, ["framework", "day"], F.col("session_id"), k, "unique_sessions")
-    totals = llm.groupBy("framework", "day").agg(
-        F.count(F.lit(1)).alias("total_calls"),
-        F.avg("duration_ms").alias("avg_latency_ms"),
-        F.sum("duration_ms").alias("total_duration_ms"),
-        F.sum("gen_ai_usage_input_tokens").alias("total_input_tokens"),
-        F.sum("gen_ai_usage_output_tokens").alias("total_output_tokens"),
-    )
-    return totals.join(sessions, ["framework", "day"]).select(
+    longest = max(spans_days)
+    later = sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(longest - 1)))).withColumn(
+        "day", F.timestamp_micros(F.unix_micros("day") + F.col("age") * MICROS["day"]))
+    counts = [_distinct(F.when(F.col("age") < days, F.col("sessions"))).alias(f"sessions_{days}d") for days in spans_days]
+    # Days without model calls of their own have no row.
+    return later.groupBy("framework", "day").agg(*counts, F.min("age").alias("age")).where("age = 0").drop("age")
+
+
+def framework_daily_approx(spans: DataFrame) -> DataFrame:
+    """As ``framework_daily`` with distinct sessions from a sketch, so that busy days cost bounded memory."""
+    sessions = session_sketches(spans).groupBy("framework", "day").agg(_distinct(F.col("sessions")).alias("unique_sessions"))
+    return _llm_daily(spans, F.lit(None).cast("long")).drop("unique_sessions").join(sessions, ["framework", "day"]).select(
         "framework", "day", "total_calls", "avg_latency_ms", "total_duration_ms", "unique_sessions",
         "total_input_tokens", "total_output_tokens",
     )

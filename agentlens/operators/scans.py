@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agentlens.functions import json as J
+from agentlens.functions.time import floor_to
 from agentlens.functions.verdicts import VERDICT_TYPE, failed, four_decimals, passing, verdict
 from agentlens.operators import pii as P
 from agentlens.operators.drift import drift_failed
@@ -220,3 +221,9 @@ def empty_exchange_check() -> CustomCheck:
         return F.when(empty, verdict("empty_exchange", False, "LOW", "alert", "Empty input or output")).otherwise(
             passing("empty_exchange", "Input and output present"))
     return check
+
+
+def guardrail_daily(results: DataFrame) -> DataFrame:
+    """Guardrail results counted per UTC day, type, severity and agent; an exchange counts once per verdict."""
+    return results.groupBy(floor_to(F.col("created_at"), "day").alias("day"), "guardrail_type", "severity", "agent_id").agg(
+        F.count("*").alias("verdicts"), F.count_if(~F.col("passed")).alias("failed"), F.count_if(F.col("action") == "block").alias("blocked"))

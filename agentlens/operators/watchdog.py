@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agentlens.functions import rules as R
-from agentlens.functions.time import DEFAULT_AS_OF, epoch_micros
+from agentlens.functions.time import DEFAULT_AS_OF, epoch_micros, millis_between
 from agentlens.operators.ordered import DEFAULT_BUCKET_SECONDS, carry_last, running_count, time_bucket
 
 SIGNALS = ["loop_detected", "cost_update", "network_connection", "memory_usage"]
@@ -104,6 +104,25 @@ def watchdog_state(log: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     )
 
 
+def watchdog_state_history(log: DataFrame, window_seconds: int = 86_400, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per agent and time window, the tracking periods that start in it: how many, how long, and their peaks.
+
+    Windows are counted from 1970-01-01 UTC. Durations are those of ended periods,
+    in seconds. The peak cost and memory are those of any report inside the periods.
+    """
+    number = F.when(~F.isnan("value"), F.col("value"))
+    counters = tracked_signals(log, bucket_seconds).groupBy("agent_id", F.col("period_seq").alias("track_seq")).agg(
+        F.count_if(F.col("event_type") == "loop_detected").alias("loops"), F.count_if(F.col("event_type") == "network_connection").alias("connections"),
+        F.max(F.when(F.col("event_type") == "cost_update", number)).alias("cost"), F.max(F.when(F.col("event_type") == "memory_usage", number)).alias("memory"))
+    seconds = millis_between(F.col("start_time"), F.col("end_time")) / 1000.0
+    periods = tracking_periods(log, bucket_seconds).join(counters, ["agent_id", "track_seq"], "left")
+    return periods.groupBy("agent_id", time_bucket(F.col("start_time"), window_seconds).alias("window_start")).agg(
+        F.count("*").alias("periods"), F.count_if(F.col("end_time").isNull()).alias("open_periods"),
+        F.avg(seconds).alias("mean_duration_sec"), F.max(seconds).alias("max_duration_sec"),
+        F.coalesce(F.max("loops"), F.lit(0)).alias("max_loops"), F.coalesce(F.max("connections"), F.lit(0)).alias("max_connections"),
+        F.max("cost").alias("max_cost"), F.max("memory").alias("max_memory"))
+
+
 def _two_decimals(value: Column) -> Column:
     return F.when(value.isNotNull(), F.format_string("%.2f", value))
 

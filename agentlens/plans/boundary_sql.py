@@ -73,6 +73,24 @@ NETWORK_ALLOWLIST_SQL = SCORED_CTE + """
 SELECT ts, pid, address, inside FROM judged WHERE event_type = 'network_connect'
 """
 
+_NUMBER = """CASE WHEN regexp_full_match({0}, '([0-9]{{1,3}}[.]){{3}}[0-9]{{1,3}}')
+  AND list_max(list_transform(string_split({0}, '.'), lambda x: CAST(x AS BIGINT))) < 256
+  THEN list_reduce(list_transform(string_split({0}, '.'), lambda x: CAST(x AS BIGINT)), lambda a, b: a * 256 + b) END"""
+
+LISTED_CONNECTIONS_SQL = f"""
+WITH made AS (
+  SELECT seq, ts AT TIME ZONE 'UTC' AS ts, pid, coalesce(json_extract_string(TRY_CAST(args AS JSON), '$.address'), '') AS address
+  FROM container_events WHERE event_type = 'network_connect'),
+numbered AS (SELECT *, {_NUMBER.format("address")} AS number FROM made),
+listed AS (
+  SELECT *, {_NUMBER.format("string_split(cidr, '/')[1]")} AS number,
+         CASE WHEN NOT contains(cidr, '/') THEN 32 WHEN regexp_full_match(cidr, '[^/]*/[0-9]{{1,2}}') THEN TRY_CAST(string_split(cidr, '/')[2] AS INTEGER) END AS prefix_length
+  FROM network_ranges)
+SELECT m.seq, m.ts, m.pid, m.address, l.entry_id, l.cidr, l.prefix_length, l.label
+FROM numbered m JOIN listed l ON l.prefix_length <= 32 AND m.number >> (32 - l.prefix_length) = l.number >> (32 - l.prefix_length)
+QUALIFY row_number() OVER (PARTITION BY m.seq ORDER BY l.prefix_length DESC, l.listed_at DESC, l.entry_id DESC) = 1
+"""
+
 POLICY_VERDICT_SQL = SCORED_CTE + "SELECT ts, event_type, pid, args, threat_score, action, reason FROM judged"
 
 BOUNDARY_ALERTS_SQL = SCORED_CTE + """

@@ -28,6 +28,11 @@ def watchdog_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.watchdog_state(_log(spark, data_dir))
 
 
+def watchdog_state_history(spark: SparkSession, data_dir: str, window_seconds: int = 86_400) -> DataFrame:
+    """Tracking periods per agent and day, to size the watchdog's limits."""
+    return W.watchdog_state_history(_log(spark, data_dir), window_seconds)
+
+
 def watchdog_loops(spark: SparkSession, data_dir: str, max_loops: int = R.MAX_LOOPS) -> DataFrame:
     return W.watchdog_loops(_log(spark, data_dir), max_loops)
 

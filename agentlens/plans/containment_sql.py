@@ -45,6 +45,20 @@ FROM periods p LEFT JOIN signals s ON s.agent_id = p.agent_id AND s.period_seq =
 GROUP BY ALL
 """
 
+WATCHDOG_STATE_HISTORY_SQL = WATCHDOG_CTE + """,
+each AS (
+  SELECT p.agent_id, p.track_seq, p.start_time, p.end_time, count_if(s.event_type = 'loop_detected') AS loops,
+         count_if(s.event_type = 'network_connection') AS connections,
+         max(s.value) FILTER (s.event_type = 'cost_update' AND NOT isnan(s.value)) AS cost,
+         max(s.value) FILTER (s.event_type = 'memory_usage' AND NOT isnan(s.value)) AS memory
+  FROM periods p LEFT JOIN signals s ON s.agent_id = p.agent_id AND s.period_seq = p.track_seq
+  GROUP BY ALL)
+SELECT agent_id, date_trunc('day', start_time) AS window_start, count(*) AS periods, count_if(end_time IS NULL)::BIGINT AS open_periods,
+       avg(epoch_us(end_time - start_time) / 1e6) AS mean_duration_sec, max(epoch_us(end_time - start_time) / 1e6) AS max_duration_sec,
+       max(loops)::BIGINT AS max_loops, max(connections)::BIGINT AS max_connections, max(cost) AS max_cost, max(memory) AS max_memory
+FROM each GROUP BY ALL
+"""
+
 WATCHDOG_LOOPS_SQL = WATCHDOG_CTE + """
 SELECT seq, agent_id, ts, period_session_id AS session_id, period_container_id AS container_id, n AS loop_count,
        0.95 AS threat_score, 'Infinite loop detected: ' || n || ' iterations' AS reason

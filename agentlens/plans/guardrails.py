@@ -151,6 +151,11 @@ def guardrail_scan(spark: SparkSession, data_dir: str, custom: Sequence[S.Custom
     return read_back(spark, results_path, S.RESULT_COLUMNS)
 
 
+def guardrail_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored verdicts per day, type, severity and agent, with failures and blocks, for reporting."""
+    return S.guardrail_daily(guardrail_scan(spark, data_dir))
+
+
 def _merge_state(spark: SparkSession, path: str, new: DataFrame, old: DataFrame | None, key: list[str]) -> None:
     """Keep the earliest entry per key across runs; a run that dies leaves the state as it was."""
     rows = new if old is None else new.unionByName(old.select(*new.columns))

@@ -342,3 +342,9 @@ SELECT substr(sha256(CAST(c.seq AS VARCHAR) || ':' || CAST(c.check_no AS VARCHAR
        coalesce(r.agent_id, '') AS agent_id, coalesce(r.session_id, '') AS session_id, r.ts AS created_at
 FROM all_checks c JOIN req r ON r.seq = c.seq
 """
+
+GUARDRAIL_DAILY_SQL = f"""
+SELECT date_trunc('day', created_at) AS day, guardrail_type, severity, agent_id, count(*) AS verdicts,
+       count(*) FILTER (NOT passed) AS failed, count(*) FILTER (action = 'block') AS blocked
+FROM ({GUARDRAIL_SCAN_SQL}) GROUP BY ALL
+"""

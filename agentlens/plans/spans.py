@@ -61,25 +61,36 @@ def span_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     changed, so that new input leaves the files of all other months untouched.
     ``stored_spans`` reads the table.
     """
-    epoch = F.timestamp_micros(F.lit(0))
     posted = checkpointed(posted_spans(validate_posts(load(spark, data_dir, "span_posts"))).withColumn("month", month_of(F.col("start_time"))))
-    arrived = load(spark, data_dir, "raw_spans").select(
-        month_of(F.coalesce(epoch_seconds_to_ts(F.col("start_time")), epoch)).alias("month"), F.xxhash64("batch_id", "line_no", "received_at", "span_id").alias("h")
-    ).unionByName(posted.select("month", F.xxhash64("post_id", "span_index", "created_at", "span_id").alias("h")))
-    sums = {row["month"]: f"{row['n']}:{row['h']}" for row in arrived.groupBy("month").agg(F.count("*").alias("n"), F.expr("bit_xor(h)").alias("h")).collect()}
-
+    sums = _month_sums(_arrivals(spark, data_dir).unionByName(posted.select("month", F.xxhash64("post_id", "span_index", "created_at", "span_id").alias("h"))))
     path = table_location(spark, data_dir, "spans")
-    stored = {part: held["note"] for part, held in parts_in_use(spark, path)["parts"].items()}
-    changed = sorted(month for month, total in sums.items() if stored.get(month) != total)
-    # Bounds reach the scan of the records. The first month also holds records without a time.
-    bounds = {}
-    if changed and changed[0] > "1970-01" and changed[-1] < "9999":
-        bounds = {"start_from": f"{changed[0]}-01", "start_to": to_datetime(f"{changed[-1]}-01") + dt.timedelta(days=31)}
+    changed, bounds = _changed_months(spark, path, sums)
     merged = span_ops.latest_of_sources(load_spans(spark, data_dir, **bounds), posted).withColumn("month", month_of(F.col("start_time")))
     replace_parts(spark, path, merged.where(F.col("month").isin(changed)), "month", changed, sums, ["trace_id", "span_id", "start_time"], whole_table=True)
     return stored_spans(spark, data_dir)
 
 
+def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``month, h``: the month in which each delivered record starts, and a hash that tells the record."""
+    started = F.coalesce(epoch_seconds_to_ts(F.col("start_time")), F.timestamp_micros(F.lit(0)))
+    return load(spark, data_dir, "raw_spans").select(month_of(started).alias("month"), F.xxhash64("batch_id", "line_no", "received_at", "span_id").alias("h"))
+
+
+def _month_sums(arrivals: DataFrame) -> dict[str, str]:
+    sums = arrivals.groupBy("month").agg(F.count("*").alias("n"), F.expr("bit_xor(h)").alias("h"))
+    return {row["month"]: f"{row['n']}:{row['h']}" for row in sums.collect()}
+
+
+def _changed_months(spark: SparkSession, path: str, sums: dict[str, str]) -> tuple[list[str], dict]:
+    """Months for which the table at ``path`` was built from other input, and bounds of their start times for ``load_spans``."""
+    stored = {part: held["note"] for part, held in parts_in_use(spark, path)["parts"].items()}
+    changed = sorted(month for month, total in sums.items() if stored.get(month) != total)
+    # The first month also holds records without a time, which no bounds would find.
+    if changed and changed[0] > "1970-01" and changed[-1] < "9999":
+        return changed, {"start_from": f"{changed[0]}-01", "start_to": to_datetime(f"{changed[-1]}-01") + dt.timedelta(days=31)}
+    return changed, {}
+
+
 def stored_spans(spark: SparkSession, data_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """The table that ``span_table_build`` stored last, or some of its months, for all operators on spans."""
     stored = read_parts(spark, table_location(spark, data_dir, "spans"), months)
@@ -124,6 +135,20 @@ def framework_daily_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.framework_daily_approx(load_spans(spark, data_dir))
 
 
+def framework_active_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each framework's active sessions over trailing 7 and 30 days, from stored daily summaries.
+
+    A summary is a mergeable sketch of a framework's sessions on one day. Only months
+    with new input are summarised anew; all counts come from the stored summaries.
+    """
+    path = table_location(spark, data_dir, "framework_sessions")
+    sums = _month_sums(_arrivals(spark, data_dir))
+    changed, bounds = _changed_months(spark, path, sums)
+    sketches = rollups.session_sketches(load_spans(spark, data_dir, **bounds)).withColumn("month", month_of(F.col("day")))
+    replace_parts(spark, path, sketches.where(F.col("month").isin(changed)), "month", changed, sums, ["framework", "day"], whole_table=True)
+    return rollups.active_sessions(read_parts(spark, path))
+
+
 def threat_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.threat_hourly(load_spans(spark, data_dir))
 

@@ -71,6 +71,15 @@ spans AS (
 )
 """
 
+FRAMEWORK_ACTIVE_SESSIONS_SQL = SPANS_CTE + """,
+active AS (SELECT DISTINCT framework, date_trunc('day', start_time) AS day, session_id FROM spans WHERE kind = 'llm')
+SELECT d.framework, d.day, count(DISTINCT a.session_id) FILTER (a.day = d.day) AS sessions_1d,
+       count(DISTINCT a.session_id) FILTER (a.day > d.day - INTERVAL 7 DAY) AS sessions_7d, count(DISTINCT a.session_id) AS sessions_30d
+FROM (SELECT DISTINCT framework, day FROM active) d
+JOIN active a ON a.framework = d.framework AND a.day <= d.day AND a.day > d.day - INTERVAL 30 DAY
+GROUP BY d.framework, d.day
+"""
+
 SPAN_NORMALIZE_SQL = NORMALIZED_SPANS_SQL
 
 SPAN_THREAT_LEVEL_SQL = f"""

@@ -26,6 +26,7 @@ CASES = [
     (G.tool_validation, GS.TOOL_VALIDATION_SQL),
     (G.check_all, GS.CHECK_ALL_SQL),
     (G.guardrail_scan, GS.GUARDRAIL_SCAN_SQL),
+    (G.guardrail_daily, GS.GUARDRAIL_DAILY_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 

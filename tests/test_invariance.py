@@ -86,17 +86,20 @@ def test_approximate_distinct_sessions(spark, sf01):
     assert abs(estimates.pop() - exact) <= 0.05 * exact
 
 
-def test_sketch_estimates_beyond_k(spark, sf01):
+def test_stored_sketches_over_many_days(spark):
+    """Far more sessions than a sketch holds, each active on two days: within 2 % over any days, whatever the partitioning."""
     from pyspark.sql import functions as F
 
-    from agentlens.operators.sketches import approx_distinct
+    from agentlens.operators import rollups as R
 
-    spans = load_spans(spark, sf01)
-    values = spans.select(F.lit(1).alias("g"), F.concat("trace_id", "span_id", F.col("created_at").cast("string"))
-                          .alias("v"))
-    exact = values.select("v").distinct().count()
-    for k in (1024, 4096):
-        runs = {approx_distinct(values.repartition(n), ["g"], F.col("v"), k).collect()[0].distinct for n in (1, 6)}
-        assert len(runs) == 1
-        if k == 4096:
-            assert abs(runs.pop() - exact) <= 0.05 * exact
+    day = lambda k: F.timestamp_seconds(F.lit(1_796_083_200) + 86_400 * k)
+    sessions = spark.range(300_000).withColumn("k", F.explode(F.array(F.col("id") % 9, F.col("id") % 9 + 1)))
+    spans = sessions.select(F.lit("f").alias("framework"), F.lit("llm").alias("kind"), day(F.col("k")).alias("start_time"), F.col("id").cast("string").alias("session_id"))
+    exact = {int(k): [sum(300_000 // 9 for first in range(9) if first <= k and first + 1 > k - days) for days in (1, 7, 30)] for k in range(10)}
+    runs = []
+    for n in (1, 6):
+        rows = R.active_sessions(R.session_sketches(spans.repartition(n))).orderBy("day").collect()
+        runs.append([tuple(r) for r in rows])
+        for k, row in enumerate(rows):
+            assert all(abs(got - real) <= 0.02 * real for got, real in zip((row.sessions_1d, row.sessions_7d, row.sessions_30d), exact[k])), (k, row, exact[k])
+    assert runs[0] == runs[1] and len(runs[0]) == 10

@@ -18,6 +18,7 @@ CASES = [
     (P.agent_daily, S.AGENT_DAILY_SQL),
     (P.framework_daily, S.FRAMEWORK_DAILY_SQL),
     (P.threat_hourly, S.THREAT_HOURLY_SQL),
+    (P.framework_active_sessions, S.FRAMEWORK_ACTIVE_SESSIONS_SQL),
     (P.session_stats, S.SESSION_STATS_SQL),
     (P.agent_stats, S.AGENT_STATS_SQL),
     (P.framework_usage, S.FRAMEWORK_USAGE_SQL),
