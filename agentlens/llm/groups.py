@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -62,13 +62,27 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return cut_lineage(buckets.join(shared.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
 
 
-def pairs_in_buckets(apart: DataFrame, sketches: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
-    """Pairs ``(a, b)`` of ``apart(bucket, id, label)`` that share a bucket but no label and whose ``sketches(id, sketch)`` are ``alike``."""
-    known = apart.join(sketches, "id")
+def pairs_by_rare_runs(apart: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``apart(id, label)`` with different labels whose sets ``runs(id, runs)`` may reach the Jaccard similarity ``threshold``.
+
+    Two such sets have a run in common among the rarest few of each. The smaller one
+    shares at least ``2 * threshold / (1 + threshold)`` of its runs, so fewer of its
+    runs need to be tried than of the larger one's. Copies of one text with changes of
+    their own differ in their rarest runs, so those that lie below the threshold never meet, however many they are.
+    """
+    taken = cut_lineage(runs.join(apart.select("id", "label").distinct(), "id").select("id", "label", F.size("runs").alias("size"), F.explode("runs").alias("run")))
+    rarity = Window.partitionBy("id").orderBy("count", "run")
+    # The small constant guards whole numbers against rounding.
+    among = lambda share: F.col("rank") <= F.floor(share * F.col("size") + 1e-6) + 1
+    rare = cut_lineage(
+        taken.join(taken.groupBy("run").count(), "run").withColumn("rank", F.row_number().over(rarity)).where(among(1 - threshold))
+        .select("run", "id", "label", "size", (F.col("size") - F.col("rank") + 1).alias("left"), among((1 - threshold) / (1 + threshold)).alias("few")))
+    side = lambda df, name: df.select("run", *(F.col(c).alias(c + name) for c in ("id", "label", "size", "left")))
     return (
-        known.select("bucket", F.col("id").alias("a"), F.col("label").alias("la"), F.col("sketch").alias("sa"))
-        .join(known.select("bucket", F.col("id").alias("b"), F.col("label").alias("lb"), F.col("sketch").alias("sb")), "bucket")
-        .where(F.expr("a < b and la != lb") & alike(F.col("sa"), F.col("sb"))).select("a", "b").distinct()
+        side(rare.where("few"), "1").join(side(rare, "2"), "run").where("label1 != label2 and struct(size1, id1) < struct(size2, id2)")
+        # From their first common run on, two sets share at most what is left of the shorter rest.
+        .where((1 + threshold) * F.least("left1", "left2") + 1e-6 >= threshold * (F.col("size1") + F.col("size2")))
+        .select(F.least("id1", "id2").alias("a"), F.greatest("id1", "id2").alias("b")).distinct()
     )
 
 

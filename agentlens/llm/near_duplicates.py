@@ -17,10 +17,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm.groups import cut_lineage, pairs_in_buckets, shared_buckets, similar_groups
+from agentlens.llm.groups import cut_lineage, pairs_by_rare_runs, shared_buckets, similar_groups
 from agentlens.llm.texts import groups, mix, run_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -31,6 +31,9 @@ BANDS, BAND_ROWS = 32, 8
 #: A Python worker remembers the strips of so many texts of up to so many characters while it compares pairs.
 REMEMBERED_TEXTS, REMEMBERED_CHARACTERS = 4096, 8192
 
+#: Up to so many ids, 8 bytes each, are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,29 +97,8 @@ def _similarity(a: str, b: str, words: int) -> float:
     return shared / max(len(both) - shared, 1)
 
 
-def _sketches(darts: np.ndarray) -> np.ndarray:
-    """Two bits of every coordinate's dart: all first bits in 64-bit words, then all second ones."""
-    darts = np.pad(darts, ((0, 0), (0, -darts.shape[1] % 64)))
-    planes = [np.packbits((darts >> np.uint64(bit)) & np.uint64(1) > 0, axis=1).view(np.int64) for bit in (0, 1)]
-    return np.concatenate(planes, axis=1)
-
-
-def alike(a: Column, b: Column, threshold: float = THRESHOLD, coordinates: int = BANDS * BAND_ROWS) -> Column:
-    """False only where two sketches differ too much for a similarity of ``threshold``.
-
-    Differing darts agree in two bits by chance once in four times. The limit lies
-    five standard deviations above what a pair at the threshold shows, which one
-    such pair in a million exceeds.
-    """
-    expected = 0.75 * (1 - threshold)
-    limit = coordinates * expected + 5 * (coordinates * expected * (1 - expected)) ** 0.5
-    words = -(-coordinates // 64)
-    different = sum(F.bit_count(a[k].bitwiseXOR(b[k]).bitwiseOR(a[words + k].bitwiseXOR(b[words + k]))) for k in range(words))
-    return different <= limit
-
-
 def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
-    """``doc_id, content, bands, sketch``: a hash of the weighted set, null for a text without words, one hash per band, and a sketch."""
+    """``doc_id, content, bands``: a hash of the weighted set, null for a text without words, and one hash per band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
@@ -124,7 +106,6 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bands:
             count = len(batch)
             earliest = dart_signatures(text, strip, count, bands * band_rows)
             darts = mix(earliest.view(np.uint64))
-            sketches = _sketches(darts)
             starts = np.arange(count * bands) * band_rows
             hashes = run_hashes(darts.reshape(-1), starts, starts + band_rows) + np.tile(np.arange(bands, dtype=np.uint64) * _STEP, count)
             content = np.zeros(count, dtype=np.uint64)
@@ -135,12 +116,28 @@ def signatures(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, bands:
                     batch.column("doc_id").cast(pa.int64()),
                     pa.array(content.view(np.int64), mask=empty),
                     pa.ListArray.from_arrays(pa.array(np.arange(0, (count + 1) * bands, bands, dtype=np.int32)), pa.array(mix(hashes).view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(np.arange(count + 1, dtype=np.int32) * sketches.shape[1]), pa.array(sketches.reshape(-1))),
                 ],
-                names=["doc_id", "content", "bands", "sketch"],
+                names=["doc_id", "content", "bands"],
             )
 
-    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, bands array<long>, sketch array<long>")
+    return documents.select("doc_id", "text").mapInArrow(sign, "doc_id long, content long, bands array<long>")
+
+
+def weighted_sets(documents: DataFrame, wanted: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``id, runs``: the weighted shingles of the documents whose ids are in ``wanted``, as distinct hashes."""
+    ids = cut_lineage(wanted.select(F.col("id").alias("doc_id")).distinct())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in groups(batches):
+            text, strip = _weighted_shingles(batch.column("text"), shingle_words)
+            offsets = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(strip.view(np.int64)))], names=["id", "runs"])
+
+    # Rows that repeat an id count as one document.
+    return documents.join(ids, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text").mapInArrow(take, "id long, runs array<long>")
 
 
 def similarity(pairs: DataFrame, documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -183,8 +180,8 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, s
     def verify(pairs: DataFrame) -> DataFrame:
         return similarity(pairs, documents, shingle_words).where(F.col("similarity") >= threshold)
 
-    sketches = originals.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
-    grouped = similar_groups(shared_buckets(buckets), verify, lambda apart: pairs_in_buckets(apart, sketches, lambda a, b: alike(a, b, threshold)))
+    grouped = similar_groups(
+        shared_buckets(buckets), verify, lambda apart: pairs_by_rare_runs(apart, weighted_sets(documents, apart, shingle_words), threshold))
     named = first.join(grouped, F.col("first") == F.col("id"), "left").select("content", "first", F.coalesce("group", "first").alias("class"))
     return (
         signed.select("doc_id", "content").join(named, "content", "left")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from agentlens.llm import benchmark_leaks, fuzzy_lines, language_id, licenses, near_duplicates, personal_data
+from agentlens.llm import benchmark_leaks, fuzzy_lines, groups, language_id, licenses, near_duplicates, personal_data
 from agentlens.llm import repeated_passages, sampled_pieces, token_counts, vector_search
 from agentlens.llm.vocabulary import Vocabulary, default_model
 
@@ -36,6 +36,27 @@ def test_near_duplicates(documents):
     assert got == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 8, 10: 10}
 
 
+def test_near_duplicates_equal_brute_force(spark):
+    # Made-up families: many copies with changes of their own, some just above and most just below the threshold.
+    draw, texts = random.Random(11), []
+    for family in range(4):
+        base = _prose(50 + family, 120).split()
+        for _ in range(40):
+            words = list(base)
+            for _ in range(draw.randint(0, 4)):
+                words[draw.randrange(len(words))] = f"w{draw.randrange(10**6)}"
+            texts.append(" ".join(words))
+    sets = [{(tuple(w[k : k + 5]), w[:k].count(None)) for k in range(len(w) - 4)} for w in (text.split() for text in texts)]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(group)) > 8 and {r.doc_id: r.class_id for r in got} == dict(enumerate(group))
+
+
 def test_repeated_passages(documents):
     texts = {r.doc_id: (r.text or "").split() for r in documents.collect()}
     seen, expected = set(), {}
@@ -79,7 +100,7 @@ def test_rare_runs_find_every_similar_pair(spark):
     sets = {i: sorted({*range(chance.randint(8, 20)), *(chance.randint(100, 110) for _ in range(chance.randint(0, 5)))}) for i in range(80)}
     runs = spark.createDataFrame(list(sets.items()), "id long, runs array<long>")
     apart = spark.createDataFrame([(0, i, i) for i in sets], "bucket long, id long, label long")
-    found = {(r.a, r.b) for r in fuzzy_lines._pairs_by_rare_runs(apart, runs, 0.8).collect()}
+    found = {(r.a, r.b) for r in groups.pairs_by_rare_runs(apart, runs, 0.8).collect()}
     similar = {(a, b) for a in sets for b in sets if a < b and len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
     assert similar and similar <= found
 
