@@ -17,6 +17,8 @@ from agentlens.llm.groups import once
 WINDOW_WORDS = 8
 #: So many windows of an item must match, or all that it has: 13 words in a row.
 LEAST_WINDOWS = 6
+#: A window with fewer plain words than this, such as one of numbers, must match word for word.
+PLAIN_WORDS = 3
 #: A value of more or fewer words moves what follows it; windows whose offsets lie this close to a common one are added up.
 DRIFT = 4
 #: Up to this many benchmark windows are sent to every task; more are joined by a shuffle.
@@ -28,6 +30,7 @@ _GLUE = "\u0004"
 _NAME = rf"(?<![\p{{L}}\p{{N}}'’-])\p{{Lu}}[\p{{L}}'’{_GLUE}-]*"
 _UNIT = rf"(?<=[0-9] )(?:{UNITS})(?![\p{{L}}\p{{N}}/])"
 _NUMBER = r"[\p{Sc}+-]?[0-9](?:[.,:/]?[0-9])*+%?"
+_SLOTS = ("\u0001", "\u0002", "\u0003")
 _MARKS = ".,;:!?\"()[]{}*_`'’“”«»¿¡"
 
 
@@ -62,22 +65,29 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     An item is found if at least ``LEAST_WINDOWS`` of its windows, or all of fewer,
     match at offsets at most ``DRIFT`` from a common one and every slot value of the item stands for one value of
     the document throughout; ``n_changed`` counts the values that differ. An item of
-    fewer than ``WINDOW_WORDS`` template words is one window and must begin with its own first word. Null or blank texts match
+    fewer than ``WINDOW_WORDS`` template words must fill a line and begin with its own first word.
+    Windows of hardly more than numbers and names must match word for word. Null or blank texts match
     nothing, rows with a null id are left out, and repeated rows give one result.
     Only the id and text columns are read. With either table empty the result is empty.
     """
     items = _templates(benchmark.where("item_id is not null"), "item_id")
     own = _windows(items, F.least(F.lit(WINDOW_WORDS), F.size("template"))).select(
         "item_id", "window", "size", F.col("place").alias("at"), F.slice("plain", F.col("place"), F.col("size")).alias("asked"),
+        F.size(F.filter(F.slice("template", F.col("place"), F.col("size")), lambda word: ~word.isin(*_SLOTS))).alias("plain_words"),
         (F.size("template") - F.col("size") + 1).alias("of"))
     summary = own.agg(F.count("*").alias("n"), F.collect_set("size").alias("sizes")).first()
     if summary.n <= BROADCAST_WINDOWS:
         own = F.broadcast(own)
+    named = documents.where("doc_id is not null")
+    texts = _windows(_templates(named, "doc_id"), F.lit(WINDOW_WORDS))
     # At most as many sizes as a window has words.
-    sizes = F.explode(F.array(*map(F.lit, summary.sizes or [WINDOW_WORDS]))) if len(summary.sizes) > 1 else F.lit((summary.sizes or [WINDOW_WORDS])[0])
-    texts = _templates(documents.where("doc_id is not null"), "doc_id")
-    hits = _windows(texts, sizes).drop("size", "template").join(own, "window").select(
-        "doc_id", "item_id", "of", "at", "size", (F.col("place") - F.col("at")).alias("offset"),
+    short = [size for size in summary.sizes or [] if size < WINDOW_WORDS]
+    if short:
+        # A few words alone prove nothing inside a sentence, so they must fill a line.
+        lines = named.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
+        texts = texts.unionByName(_windows(_templates(lines, "doc_id").where(F.size("template").isin(short)), F.size("template")))
+    hits = texts.drop("size", "template").join(own, "window").select(
+        "doc_id", "item_id", "of", "at", "size", "plain_words", (F.col("place") - F.col("at")).alias("offset"),
         F.arrays_zip(F.col("asked"), F.slice("plain", F.col("place"), F.col("size")).alias("found")).alias("pairs"))
 
     def at_edges(pair: Column, place: Column) -> Column:
@@ -88,6 +98,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.struct(pair["asked"].alias("asked"), F.when(held, pair["asked"]).otherwise(pair["found"]).alias("found"), (grown & ~held).alias("open"))
 
     hits = hits.withColumn("pairs", once(F.transform("pairs", at_edges)))
+    same = F.forall("pairs", lambda pair: pair["asked"] == pair["found"])
+    hits = hits.where((F.col("plain_words") >= PLAIN_WORDS) | same)
     hits = hits.where((F.col("size") == WINDOW_WORDS) | (F.col("pairs")[0]["asked"] == F.col("pairs")[0]["found"]))
     # An item has a bounded number of words, and so of pairs.
     runs = hits.groupBy("doc_id", "item_id", "offset").agg(

@@ -127,6 +127,20 @@ def test_benchmark_leaks_behind_headings_and_with_longer_names(spark):
     assert got == {(0, 1): 0, (1, 1): 0, (2, 2): 1, (3, 2): 1}
 
 
+def test_number_tables_and_single_words_are_no_leaks(spark):
+    # Made-up items: numbers only, and a single word.
+    numbers = " ".join(str(n) for n in range(100, 1300, 93))
+    texts = [" ".join(str(7 * n) for n in range(60)), f"sums {numbers} end", "yes we can do this", "Is it so?\nyes.\nGood", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, numbers), (2, "yes")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_changed) for r in benchmark_leaks.find_leaks(rows, items).collect()} == {(1, 1, 0), (3, 2, 0)}
+
+
+def test_line_stage_drops_documents_of_which_nothing_is_left(spark):
+    rows = spark.createDataFrame([(1, "one line of some words", 22), (2, "one line of some words\n\n\t\n", 26), (3, "\n", 1), (4, None, None)], "doc_id long, text string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.distinct_lines(spark, rows, "").collect()} == {1, 3, 4}
+
+
 def test_personal_data(spark):
     texts = ["mail a.b@c.de or 10.0.0.1, not 300.1.1.1", "card 4111 1111 1111 1111 call +1 (415) 555-2671", None, ""] + ["Contact: Dr. Anna Schmidt"] * 5
     got = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
