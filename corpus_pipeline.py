@@ -15,7 +15,7 @@ from agentlens.llm.benchmark_leaks import without_leaks
 from agentlens.llm.fuzzy_lines import remove_repeated_lines
 from agentlens.llm.language_id import held_out, identify_languages
 from agentlens.llm.near_duplicates import keep_one_per_class
-from agentlens.llm.sampled_pieces import decode, encode
+from agentlens.llm.sampled_pieces import encode
 from agentlens.llm.vocabulary import Vocabulary, default_model
 from agentlens.sources.tables import storage_root
 
@@ -28,7 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take repeated lines out; a document of which nothing is left goes."""
-    cleaned = remove_repeated_lines(docs).where("n_removed is null or n_removed = 0 or trim(text) != ''")
+    cleaned = remove_repeated_lines(docs).where("n_removed is null or n_removed = 0 or text rlike '[^ \\t-\\r]'")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -44,8 +44,7 @@ def no_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's sampled pieces, and as ``lossless`` whether they decode to the text."""
-    vocabulary = Vocabulary.load(default_model())
-    back = decode(encode(docs, vocabulary), vocabulary)
+    back = encode(docs, Vocabulary.load(default_model()), with_decoded=True)
     return back.withColumn("lossless", F.col("text").eqNullSafe(F.col("decoded"))).drop("decoded")
 
 
