@@ -11,7 +11,6 @@ on labelled texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm.texts import groups, words_of
+from agentlens.llm.texts import Words, groups, mix, words_of
 
 #: Consecutive words that are compressed together.
 WINDOW_WORDS = 12
@@ -32,9 +31,9 @@ LEVEL = 9
 LEAST_PLACES, LIFT = 3, 8
 #: Saved bytes from which a window counts, once for each threshold that it passes.
 SAVED = (2, 3, 4, 6, 8)
-#: The model is fitted on up to so many labelled texts of each class, drawn by a hash of their ids,
-#: among those of up to so many characters.
-SAMPLE_TEXTS, SAMPLE_CHARACTERS = 5000, 50_000
+#: The model is fitted on up to so many labelled texts of each class, drawn by a hash of their ids.
+#: Texts of more characters are left out of the sample, which bounds what the driver holds.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 3000, 20_000
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -78,13 +77,19 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def _places(texts: list[str]) -> Counter[str]:
-    """In how many different surroundings each word stands, so that copies of a text count once."""
-    seen = set()
-    for text in texts:
-        words = text.lower().split()
-        seen.update(zip(["", *words], words, [*words[1:], ""]))
-    return Counter(word for _, word, _ in seen)
+def _places(texts: list[str]) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """All words, then of each distinct one its hash, in how many different surroundings it stands, and one of its numbers.
+
+    Copies of a text bring no new surroundings, so they count once.
+    """
+    words = words_of(pc.utf8_lower(pa.array(texts, pa.large_string())))
+    around = np.zeros((2, len(words.hash)), dtype=np.uint64)
+    around[0, 1:], around[1, :-1] = words.hash[:-1], words.hash[1:]
+    filled = words.first[:-1][words.counts > 0]
+    around[0, filled], around[1, words.first[1:][words.counts > 0] - 1] = 0, 0
+    first = np.unique(mix(words.hash + mix(around[0] + mix(around[1]))), return_index=True)[1]
+    hashes, at, counts = np.unique(words.hash[first], return_index=True, return_counts=True)
+    return words, hashes, counts, first[at]
 
 
 def _logistic(signs: np.ndarray, truth: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -125,15 +130,20 @@ def train(toxic: list[str], ordinary: list[str], share: float) -> Model:
     """A model from texts of both classes; ``share`` is the share of toxic ones among all labelled texts."""
     # Every fourth text is kept from the dictionaries, for the calibration.
     unseen, seen = [x[::4] for x in (toxic, ordinary)], [[t for k, t in enumerate(x) if k % 4] for x in (toxic, ordinary)]
-    there, elsewhere = map(_places, seen)
-    rate = max(elsewhere.total(), 1) / max(there.total(), 1)
-    own = sorted(word for word, n in there.items() if n >= LEAST_PLACES and n * rate > LIFT * elsewhere[word])
+    words, hashes, there, example = _places(seen[0])
+    _, others, counts, _ = _places(seen[1])
+    elsewhere = np.zeros(len(hashes), dtype=np.int64)
+    _, own, other = np.intersect1d(hashes, others, assume_unique=True, return_indices=True)
+    elsewhere[own] = counts[other]
+    rate = max(counts.sum(), 1) / max(there.sum(), 1)
+    chosen = (there >= LEAST_PLACES) & (there * rate > LIFT * elsewhere)
+    toxic_words = {words.data[words.start[k] : words.end[k]].tobytes(): int(n) for k, n in zip(example[chosen], there[chosen])}
     constant = np.zeros(len(SAVED) + 3)
     constant[-1] = np.log((share + 1e-6) / (1 - share + 1e-6))
-    if not own or not any(unseen[1]):
+    if not toxic_words or not any(unseen[1]):
         return Model(b" ", b"", constant)
     # Spread evenly, as the trainer looks at its samples part by part.
-    samples = [f" {word} ".encode() for k in range(max(there[w] for w in own)) for word in own if there[word] > k]
+    samples = [b" " + word + b" " for k in range(max(toxic_words.values())) for word, n in sorted(toxic_words.items()) if n > k]
     plain = [" ".join(text.lower().split()).encode()[:4096] for text in seen[1]]
     model = Model(_dictionary([x for x in plain if x], ORDINARY_BYTES) or b" ", _dictionary(samples, TOXIC_BYTES), constant)
     signs = window_signs(pa.array(unseen[0] + unseen[1], pa.large_string()), _compressor(model.ordinary), _compressor(model.toxic + model.ordinary))
@@ -146,11 +156,14 @@ def train(toxic: list[str], ordinary: list[str], share: float) -> Model:
 def fit(documents: DataFrame, labels: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS) -> Model:
     """Learn from ``documents(doc_id, text)`` that meet ``learn`` and have a 0 or 1 in ``labels(doc_id, toxic)``."""
     marks = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    known = documents.where(learn).select("doc_id", "text").join(marks, "doc_id")
-    counts = {row["toxic"]: row["count"] for row in marks.where(learn).groupBy("toxic").count().collect()}
-    drawn = known.where(F.length("text").between(1, SAMPLE_CHARACTERS)).withColumn("draw", F.xxhash64("doc_id"))
-    classes = [
-        [row["text"] for row in drawn.where(F.col("toxic") == mark).orderBy("draw", "doc_id", "text").limit(sample_texts).collect()] for mark in (1, 0)]
+    known = marks.where(learn)
+    counts = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
+    classes = []
+    for mark in (1, 0):
+        ids = F.broadcast(known.where(F.col("toxic") == mark).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts))
+        drawn = documents.where(F.length("text").between(1, SAMPLE_CHARACTERS)).join(ids, "doc_id").select("doc_id", "text")
+        # Rows that repeat an id bring one text.
+        classes.append([row["text"] for row in sorted(drawn.dropDuplicates(["doc_id"]).collect(), key=lambda row: row["doc_id"])])
     return train(*classes, counts.get(1, 0) / max(sum(counts.values()), 1))
 
 
