@@ -5,11 +5,13 @@ Everything here is DataFrame code, shared by the near-duplicate operators.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agentlens.sources.tables import storage_root
 
 def once(value: Column) -> Column:
     """``value``, worked out once a row: filters on it are not moved below it, where each use would compute it again."""
@@ -26,6 +28,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """``df`` written as a compressed table to the session's shared storage: like ``cut_lineage``, but in less room."""
+    path = f"{storage_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links(a, b)``: one row ``(id, group)`` per linked id, ``group`` its smallest id.
 
@@ -59,7 +68,7 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     ``buckets(bucket, id)`` holds each distinct item once per bucket.
     """
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    return cut_lineage(buckets.join(shared.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
+    return stored_table(buckets.join(shared.select("bucket", "hub"), "bucket").select("bucket", "id", "hub"))
 
 
 def pairs_by_rare_runs(apart: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
@@ -70,11 +79,11 @@ def pairs_by_rare_runs(apart: DataFrame, runs: DataFrame, threshold: float) -> D
     runs need to be tried than of the larger one's. Copies of one text with changes of
     their own differ in their rarest runs, so those that lie below the threshold never meet, however many they are.
     """
-    taken = cut_lineage(runs.join(apart.select("id", "label").distinct(), "id").select("id", "label", F.size("runs").alias("size"), F.explode("runs").alias("run")))
+    taken = stored_table(runs.join(apart.select("id", "label").distinct(), "id").select("id", "label", F.size("runs").alias("size"), F.explode("runs").alias("run")))
     rarity = Window.partitionBy("id").orderBy("count", "run")
     # The small constant guards whole numbers against rounding.
     among = lambda share: F.col("rank") <= F.floor(share * F.col("size") + 1e-6) + 1
-    rare = cut_lineage(
+    rare = stored_table(
         taken.join(taken.groupBy("run").count(), "run").withColumn("rank", F.row_number().over(rarity)).where(among(1 - threshold))
         .select("run", "id", "label", "size", (F.col("size") - F.col("rank") + 1).alias("left"), among((1 - threshold) / (1 + threshold)).alias("few")))
     side = lambda df, name: df.select("run", *(F.col(c).alias(c + name) for c in ("id", "label", "size", "left")))
@@ -102,10 +111,10 @@ def similar_groups(
     first = cut_lineage(verify(members.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()))
     groups = cut_lineage(components(first))
 
-    labelled = members.join(groups, "id", "left").select("bucket", "id", "hub", F.coalesce("group", "id").alias("label"))
-    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
     # Pairs with the hub have been compared already.
-    still = cut_lineage(labelled.where("id > hub").drop("hub").join(mixed.select("bucket"), "bucket"))
+    labelled = members.where("id > hub").join(groups, "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("label"))
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    still = stored_table(labelled.join(mixed.select("bucket"), "bucket"))
     rest = cut_lineage(verify(candidates(still)))
     if rest.isEmpty():
         return groups
