@@ -32,7 +32,7 @@ def _bounded(firsts: DataFrame, max_span: dt.timedelta) -> DataFrame:
     return firsts.where(F.col("s").isNotNull()).withColumn("e", F.when(in_time, F.col("e")))
 
 
-def stream_span_assemble(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> str:
+def stream_span_assemble(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> str:
     """Take in the lifecycle records that have arrived; returns the folder that ``read_assembled`` reads."""
     paths = stream_paths(spark, data_dir, "assembled_spans")
 

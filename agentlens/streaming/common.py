@@ -20,14 +20,19 @@ from agentlens.sources.tables import is_folder, output_path, table_path
 BatchFn = Callable[[DataFrame, int], None]
 
 
-def source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """The table ``name`` of ``data_dir`` as a file stream (one file per trigger by default).
+def source_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The table ``name`` of ``data_dir`` as a file stream.
 
+    A micro-batch takes all files that have arrived since the last one, so a
+    backlog costs one pass over it and over the stored state, however many
+    files it has. ``files_per_trigger`` sets a limit where smaller steps are wanted.
     ``<name>.parquet`` may be a folder of files that arrive over time or a
     single file, which is then read as a stream of one file.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -28,7 +28,7 @@ def _merge(new: DataFrame, old: DataFrame | None, key: str) -> DataFrame:
 
 
 def stream_guardrails(spark: SparkSession, data_dir: str, available_now: bool = True,
-                      files_per_trigger: int = 1) -> str:
+                      files_per_trigger: int | None = None) -> str:
     """Scan requests as they arrive into the guardrail results table; returns its folder."""
     paths = stream_paths(spark, data_dir, "guardrails")
     spent_path, base_path, out_path = paths["state"] + "/spent", paths["state"] + "/baselines", paths["output"]

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from agentlens.plans import boundary, containment, guardrails, spans, streams
+from agentlens.streaming.common import stream_paths
 from tests.oracle import assert_same_frames
 
 STATIC = ["canaries", "tool_schemas"]
@@ -175,3 +176,25 @@ def test_watchdog_stream_matches_its_statement(spark, sf01, fresh_storage):
     from tests.oracle import assert_same, duckdb_over
 
     assert_same(streams.stream_watchdog(spark, sf01), duckdb_over(sf01), containment_sql.STREAM_WATCHDOG_SQL)
+
+
+#: Streams whose backlog must cost one pass, not one a file.
+BACKLOG = [
+    ("scan_requests", "guardrails", streams.stream_guardrails),
+]
+
+
+@pytest.mark.parametrize("table,job,run", BACKLOG, ids=[c[1] for c in BACKLOG])
+def test_files_that_wait_are_one_micro_batch(spark, sf001, fresh_storage, table, job, run):
+    order = {"raw_spans": ["received_at"], "boundary_events": ["ts"]}.get(table, ["ts", "seq"])
+    folder, held = _stage(sf001, table, order)
+    for name in held:
+        _release(folder, table, name)
+    run(spark, folder)
+    paths = stream_paths(spark, folder, job)
+    assert [name for name in os.listdir(f"{paths['checkpoint']}/commits") if name.isdigit()] == ["0"]
+    if job in ("watchdog", "containment"):
+        days = [files for _, _, files in os.walk(f"{paths['state']}/log") if any(name.endswith(".parquet") for name in files)]
+        # A day of so few rows is one file, whatever the number of agents.
+        assert days and all(sum(name.endswith(".parquet") for name in files) == 1 for files in days)
+        assert len(days) <= 40
