@@ -1,7 +1,7 @@
 """Watchdog and containment as streams, exact under out-of-order arrival.
 
-Rows are logged per micro-batch under a hash bucket of the agent and the UTC
-day. A batch recomputes, with the batch operators, the tail of each touched
+Rows are logged per micro-batch under their UTC day, sorted by a hash bucket of
+the agent. A batch recomputes, with the batch operators, the tail of each touched
 agent's log from the last point its new rows can influence (a tracking mark
 for the watchdog, a trigger for containment), so a row that arrives after
 later ones is still taken in (ts, seq) order. It then rewrites the touched
@@ -35,6 +35,25 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
     return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col("agent_id")), F.lit(buckets)).cast("int"))
 
 
+def _log(batch: DataFrame, batch_id: int, buckets: int, path: str) -> DataFrame:
+    """Add a micro-batch to the log at ``path``; returns its rows with their bucket.
+
+    A batch of many days and agents adds a few files a day. They are sorted by
+    bucket, so that a reader of some buckets skips most of their content.
+    """
+    rows = _bucketed(batch, buckets)
+    days = rows.withColumn("_day", F.date_format(floor_to(F.col("ts"), "day"), "yyyy-MM-dd")).withColumn("_batch", F.lit(batch_id))
+    placed = days.hint("rebalance", "_day").sortWithinPartitions("_day", "_batch", "_bucket", "agent_id", "ts")
+    overwrite_partitions(placed, path, ["_day", "_batch"])
+    return rows
+
+
+def _mark(marks: DataFrame, batch_id: int, path: str) -> None:
+    """Keep the places of the marks of a micro-batch, sorted by bucket."""
+    placed = marks.select("agent_id", "ts", "seq", "_bucket", F.lit(batch_id).alias("_batch"))
+    overwrite_partitions(placed.sortWithinPartitions("_batch", "_bucket"), path, ["_batch"])
+
+
 def _tail_starts(spark: SparkSession, rows: DataFrame, marks: DataFrame, back: int) -> DataFrame:
     """Per touched agent, where recomputation starts: the ``back``-th latest mark at or
     before the agent's earliest new row (NULL start: the agent's whole history)."""
@@ -60,17 +79,17 @@ def _replace_tails(spark: SparkSession, path: str, fresh: DataFrame, starts: Dat
     if old is not None:
         kept = old.join(starts, "agent_id", "left").filter(~_in_tail(time_col, seq_col)).drop("_start", "_touched")
         rows = rows.unionByName(kept)
-    replace_parts(spark, path, rows, "_bucket", touched)
+    replace_parts(spark, path, rows.repartition("_bucket"), "_bucket", touched)
 
 
 def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits = W.DEFAULT_LIMITS,
-                    available_now: bool = True, files_per_trigger: int = 1, buckets: int = DEFAULT_BUCKETS) -> str:
+                    available_now: bool = True, files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS) -> str:
     """Keep containment decisions of the watchdog log current; returns the output folder.
 
     Counters reset at every track row, so a new row can only change decisions
     from the second-latest track or untrack mark before it onwards. Each batch
     re-reads just that tail of every touched agent's log (the log is
-    partitioned by agent bucket and UTC day, so the scan prunes to it),
+    partitioned by UTC day and sorted by agent bucket, so the scan prunes to it),
     recomputes those decisions and periods, and replaces them.
     """
     paths = stream_paths(spark, data_dir, "watchdog")
@@ -82,11 +101,8 @@ def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits
     duration_path = paths["output"] + "/duration_triggers"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = (_bucketed(batch, buckets).withColumn("_day", F.date_format(floor_to(F.col("ts"), "day"), "yyyy-MM-dd"))
-                .withColumn("_batch", F.lit(batch_id)))
-        overwrite_partitions(rows, log_path, ["_bucket", "_day", "_batch"])
-        overwrite_partitions(rows.filter(F.col("event_type").isin("track", "untrack"))
-                             .select("agent_id", "ts", "seq", "_bucket", "_batch"), marks_path, ["_bucket", "_batch"])
+        rows = _log(batch, batch_id, buckets, log_path)
+        _mark(rows.filter(F.col("event_type").isin("track", "untrack")), batch_id, marks_path)
         touched = distinct_values(rows, "_bucket")
         if touched:
             marks = spark.read.parquet(marks_path).filter(F.col("_bucket").isin(touched)).select("agent_id", "ts", "seq")
@@ -96,12 +112,14 @@ def stream_watchdog(spark: SparkSession, data_dir: str, limits: W.WatchdogLimits
             if earliest[1] == 0 and earliest[0] is not None:
                 first_day = (earliest[0] - dt.timedelta(days=1)).strftime("%Y-%m-%d")
                 log = log.filter(F.col("_day") >= first_day)
+            # The decisions read the tail several times, the files of the log only once.
             tail = (log.join(starts, "agent_id").filter(_in_tail("ts", "seq"))
-                    .drop("_start", "_touched", "_bucket", "_day", "_batch"))
+                    .drop("_start", "_touched", "_bucket", "_day", "_batch")).persist()
             decisions = W.watchdog_containment(tail, limits).filter(F.col("trigger_type") != "duration")
             _replace_tails(spark, signals_path, decisions, starts, touched, "ts", "seq", buckets)
             _replace_tails(spark, periods_path, W.tracking_periods(tail), starts, touched, "start_time", "track_seq",
                            buckets)
+            tail.unpersist()
             starts.unpersist()
         previous = read_whole(spark, clock_path)
         clocks = batch.agg(F.max("ts").alias("clock"))

@@ -181,6 +181,7 @@ def test_watchdog_stream_matches_its_statement(spark, sf01, fresh_storage):
 #: Streams whose backlog must cost one pass, not one a file.
 BACKLOG = [
     ("scan_requests", "guardrails", streams.stream_guardrails),
+    ("watchdog_log", "watchdog", streams.stream_watchdog),
 ]
 
 
