@@ -152,7 +152,7 @@ def read_watchdog(spark: SparkSession, path: str) -> DataFrame:
     return signals if duration is None else signals.unionByName(duration.select(*cols))
 
 
-def stream_containment(spark: SparkSession, data_dir: str, available_now: bool = True, files_per_trigger: int = 1,
+def stream_containment(spark: SparkSession, data_dir: str, available_now: bool = True, files_per_trigger: int | None = None,
                        buckets: int = DEFAULT_BUCKETS) -> str:
     """Maintain each agent's containment state from triggers and releases; returns the output folder.
 
@@ -170,11 +170,8 @@ def stream_containment(spark: SparkSession, data_dir: str, available_now: bool =
     changes_path = paths["output"] + "/state_changes"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = (_bucketed(batch, buckets).withColumn("_day", F.date_format(floor_to(F.col("ts"), "day"), "yyyy-MM-dd"))
-                .withColumn("_batch", F.lit(batch_id)))
-        overwrite_partitions(rows, log_path, ["_bucket", "_day", "_batch"])
-        overwrite_partitions(rows.filter(F.col("entry_type") == "trigger")
-                             .select("agent_id", "ts", "seq", "_bucket", "_batch"), marks_path, ["_bucket", "_batch"])
+        rows = _log(batch, batch_id, buckets, log_path)
+        _mark(rows.filter(F.col("entry_type") == "trigger"), batch_id, marks_path)
         touched = distinct_values(rows, "_bucket")
         if not touched:
             return

@@ -182,6 +182,7 @@ def test_watchdog_stream_matches_its_statement(spark, sf01, fresh_storage):
 BACKLOG = [
     ("scan_requests", "guardrails", streams.stream_guardrails),
     ("watchdog_log", "watchdog", streams.stream_watchdog),
+    ("containment_log", "containment", streams.stream_containment),
 ]
 
 
