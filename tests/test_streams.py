@@ -183,6 +183,7 @@ BACKLOG = [
     ("scan_requests", "guardrails", streams.stream_guardrails),
     ("watchdog_log", "watchdog", streams.stream_watchdog),
     ("containment_log", "containment", streams.stream_containment),
+    ("raw_spans", "rollup_agent_daily", streams.stream_agent_daily),
 ]
 
 
