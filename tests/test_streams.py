@@ -184,6 +184,7 @@ BACKLOG = [
     ("watchdog_log", "watchdog", streams.stream_watchdog),
     ("containment_log", "containment", streams.stream_containment),
     ("raw_spans", "rollup_agent_daily", streams.stream_agent_daily),
+    ("raw_spans", "rollup_threat_hourly", streams.stream_threat_hourly),
 ]
 
 
