@@ -185,6 +185,7 @@ BACKLOG = [
     ("containment_log", "containment", streams.stream_containment),
     ("raw_spans", "rollup_agent_daily", streams.stream_agent_daily),
     ("raw_spans", "rollup_threat_hourly", streams.stream_threat_hourly),
+    ("raw_spans", "rollup_session_hourly", streams.stream_session_hourly),
 ]
 
 
