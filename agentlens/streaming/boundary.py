@@ -15,7 +15,7 @@ ALERT_COLUMNS = ["ts", "event_type", "pid", "action", "reason", "threat_score",
 
 
 def stream_boundary_alerts(spark: SparkSession, data_dir: str, rules: B.BoundaryRules = B.DEFAULT_RULES,
-                           available_now: bool = True, files_per_trigger: int = 1) -> str:
+                           available_now: bool = True, files_per_trigger: int | None = None) -> str:
     paths = stream_paths(spark, data_dir, "boundary_alerts")
     alerts = B.boundary_alerts(source_stream(spark, data_dir, "boundary_events", files_per_trigger), rules)
     writer = (alerts.writeStream.format("parquet").partitionBy("action").option("path", paths["output"])

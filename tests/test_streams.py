@@ -187,6 +187,7 @@ BACKLOG = [
     ("raw_spans", "rollup_threat_hourly", streams.stream_threat_hourly),
     ("raw_spans", "rollup_session_hourly", streams.stream_session_hourly),
     ("raw_spans", "rollup_framework_daily", streams.stream_framework_daily),
+    ("boundary_events", "boundary_alerts", streams.stream_boundary_alerts),
 ]
 
 
