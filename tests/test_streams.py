@@ -188,6 +188,7 @@ BACKLOG = [
     ("raw_spans", "rollup_session_hourly", streams.stream_session_hourly),
     ("raw_spans", "rollup_framework_daily", streams.stream_framework_daily),
     ("boundary_events", "boundary_alerts", streams.stream_boundary_alerts),
+    ("raw_spans", "span_ingest", streams.stream_span_ingest),
 ]
 
 
