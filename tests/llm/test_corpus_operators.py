@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -105,6 +106,27 @@ def test_rare_runs_find_every_similar_pair(spark):
     assert similar and similar <= found
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = files()
+    stored = groups.stored_table(spark.range(5000).groupBy((F.col("id") % 500).alias("k")).count())
+    for _ in range(50):  # files are removed in the background
+        if files() <= before:
+            break
+        time.sleep(0.2)
+    assert files() <= before
+    assert stored.where("count = 10").count() == 500
+
+
+def test_rare_runs_drop_unlike_pairs_where_they_are_found(spark):
+    # Made-up sets of which all pairs are similar; only those of one colour may come out.
+    runs = spark.createDataFrame([(i, list(range(20)), i % 2) for i in range(6)], "id long, runs array<long>, colour int")
+    apart = spark.createDataFrame([(0, i, i) for i in range(6)], "bucket long, id long, label long")
+    found = groups.pairs_by_rare_runs(apart, runs, 0.8, lambda x, y: F.col(f"{x}.colour") == F.col(f"{y}.colour"))
+    assert {(r.a, r.b) for r in found.collect()} == {(0, 2), (0, 4), (2, 4), (1, 3), (1, 5), (3, 5)}
+
+
 def test_benchmark_leaks(spark):
     item = "A train travels 60 km in 2 hours and then another 60 km in 3 hours so how fast was it"
     texts = ["we ask. " + item + " thanks", item.replace("60", "85"), item.replace("60", "85", 1), "nothing of the kind", None, ""]
