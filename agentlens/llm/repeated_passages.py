@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agentlens.llm.groups import cut_lineage
+from agentlens.llm.groups import stored_table
 from agentlens.llm.texts import Words, groups, joined, mix, words_of
 
 WINDOW_WORDS = 50
@@ -87,10 +87,10 @@ def _extended(documents: DataFrame, window: int) -> DataFrame:
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, position`` of every window of words that also starts in a document with a smaller id."""
-    anchors = cut_lineage(_anchors(documents, window))
+    anchors = stored_table(_anchors(documents, window))
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     wanted = anchors.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    windows = cut_lineage(_extended(documents.join(wanted, "doc_id"), window))
+    windows = stored_table(_extended(documents.join(wanted, "doc_id"), window))
     first = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return windows.join(first, ["anchor", "window"]).where("doc_id > first").select("doc_id", "position")
 
@@ -109,8 +109,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with_id = documents.where("doc_id is not null")
-    # A document has at most one position per word, which bounds the list.
-    repeats = repeated_windows(with_id, window).groupBy("doc_id").agg(F.collect_set("position").alias("positions"))
+    # A document has at most one position per word, which bounds the list. Stored, so that the windows' shuffle files are gone before texts are joined.
+    repeats = stored_table(repeated_windows(with_id, window).groupBy("doc_id").agg(F.collect_set("position").alias("positions")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
