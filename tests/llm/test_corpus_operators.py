@@ -87,6 +87,27 @@ def test_lines_that_differ_in_a_word_are_repeated(spark):
     assert got == set(range(300, 600))
 
 
+def test_very_long_lines_take_time_in_proportion(spark):
+    # Made-up lines of 200,000 characters that differ in one word.
+    line = _prose(7, 25_000)[:200_000]
+    rows = spark.createDataFrame([(1, line), (2, line + " changed")], "doc_id long, text string")
+    began = time.monotonic()
+    assert {r.doc_id: r.n_removed for r in fuzzy_lines.remove_repeated_lines(rows).collect()} == {1: 0, 2: 1}
+    assert time.monotonic() - began < 40
+
+
+def test_signatures_are_the_smallest_values_of_all_runs(spark):
+    # Made-up lines of every length around the number of runs hashed together, one with characters of four bytes.
+    texts = [_prose(8, 9)[:n] for n in range(1, 40)] + ["a😀b" * 7]
+    lines = fuzzy_lines.line_table(spark.createDataFrame([(0, "\n".join(texts))], "doc_id long, text string"))
+    runs = spark.createDataFrame([(text, text[k : k + 5]) for text in texts for k in range(max(len(text) - 4, 1))], "line string, run string")
+    value = F.xxhash64(F.encode("run", "UTF-32")).bitwiseAND(2**32 - 1)
+    smallest = lambda k: F.min((value * fuzzy_lines.FACTORS[k]).bitwiseAND(2**32 - 1))
+    expected = runs.groupBy(F.xxhash64(F.lower(F.trim("line"))).alias("id")).agg(smallest(0), smallest(47))
+    got = fuzzy_lines._signatures(lines).select("id", "m0", "m47")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_bands_find_lines_at_the_threshold(spark):
     # Made-up lines of numbered characters: of 45 runs in a pair 36 are shared, a similarity of exactly 0.8.
     char = lambda n: chr(0x4E00 + n)
