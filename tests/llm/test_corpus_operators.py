@@ -108,6 +108,21 @@ def test_signatures_are_the_smallest_values_of_all_runs(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_components_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name and name.endswith(".data")}
+    before = files()
+    links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + F.when(F.col("id") % 10 == 9, 0).otherwise(1)).alias("b"))
+    found = groups.components(links)
+    for _ in range(50):  # files are removed in the background
+        if len(files() - before) <= 10:
+            break
+        time.sleep(0.2)
+    # What is left are the sums by which the end is found, one row a task.
+    assert len(files() - before) <= 10
+    assert {(r.id, r.group) for r in found.collect()} == {(n, n - n % 10) for n in range(300)}
+
+
 def test_bands_find_lines_at_the_threshold(spark):
     # Made-up lines of numbered characters: of 45 runs in a pair 36 are shared, a similarity of exactly 0.8.
     char = lambda n: chr(0x4E00 + n)
